@@ -353,7 +353,8 @@ def height_map_job(spark: SparkSession, root: str, out_dir: str | None = None) -
 
     Requests are validated (rejected ones quarantined with reasons), areas without shots end
     as ``no_data``, areas with fewer than 50 cleaned shots as ``failed``; the others are
-    trained with their requested algorithm, scored on a holdout, mapped and summarised.
+    trained with their requested algorithm on 80 % of their shots, scored on the other 20 %,
+    and the same model maps every optical pixel.
     Maps, models and one metadata record per area are written under ``out_dir`` in folders
     keyed by area, so a rerun replaces an area's outputs.
     """
@@ -380,9 +381,8 @@ def height_map_job(spark: SparkSession, root: str, out_dir: str | None = None) -
         area = FE.with_split(w.features.where(F.col("aoi_id") == a))
         model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(algo))
         metrics.append(MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"]))
-        full = MO.fit(area, MO.estimator_for(algo))
-        full.write().overwrite().save(f"{out_dir}/models/aoi_id={a}")
-        hmap = height_map(w, {a: full})
+        model.write().overwrite().save(f"{out_dir}/models/aoi_id={a}")
+        hmap = height_map(w, {a: model})
         hmap.write.mode("overwrite").parquet(f"{out_dir}/maps/aoi_id={a}")
         maps.append(spark.read.parquet(f"{out_dir}/maps/aoi_id={a}").withColumn("aoi_id", F.lit(a).cast("bigint")))
     result = summary
