@@ -79,8 +79,9 @@ def histogram(long_df: DataFrame, keys: list[str], value: str, n_bins: int,
               last_closed: bool = True, widen: bool = True) -> DataFrame:
     """Equal-width histogram of ``value`` per group, every bin kept (count 0 when empty).
 
-    The per-group bounds are a small aggregate broadcast back to the values; the counts
-    are a partial aggregate, and the bin spine comes from the bounds table.
+    The per-group bounds are a small aggregate joined back to the values (broadcast by
+    adaptive execution when small); the counts are a partial aggregate, and the bin spine
+    comes from the bounds table.
     """
     bounds = long_df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     if widen:
@@ -88,7 +89,7 @@ def histogram(long_df: DataFrame, keys: list[str], value: str, n_bins: int,
         bounds = bounds.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
     bounds = bounds.where(F.col("_lo").isNotNull())
     b = bin_index(F.col(value), F.col("_lo"), F.col("_hi"), n_bins, last_closed)
-    counts = (long_df.join(F.broadcast(bounds), keys)
+    counts = (long_df.join(bounds, keys)
               .select(*keys, b.alias("bin")).where(F.col("bin").isNotNull())
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count")))
     spine = bounds.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))

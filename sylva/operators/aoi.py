@@ -277,3 +277,36 @@ SELECT b.aoi_id, coalesce(agg.cells, []) AS cells, CAST(len(coalesce(agg.cells,
        len(coalesce(agg.cells, [])) > 0 AS available
 FROM b LEFT JOIN agg ON b.aoi_id = agg.aoi_id
 """
+
+AOI_STATS_SQL = "WITH b AS (" + VALID_BOXES_SQL + "), j AS (" + AOI_SHOTS_SQL + """),
+cells AS (SELECT DISTINCT CAST(floor(latitude) AS INTEGER) AS lat_cell,
+                 CAST(floor(longitude) AS INTEGER) AS lon_cell FROM """ + _GOOD + """),
+c AS (SELECT b.aoi_id, count(*) AS n FROM b JOIN cells
+        ON cells.lat_cell BETWEEN floor(b.min_lat) - 1 AND floor(b.max_lat) + 1
+       AND cells.lon_cell BETWEEN floor(b.min_lon) - 1 AND floor(b.max_lon) + 1 GROUP BY b.aoi_id),
+t AS (SELECT aoi_id, count(*) AS total FROM j GROUP BY aoi_id),
+s AS (SELECT aoi_id, (max_lat - min_lat) * 111 AS h,
+             (max_lon - min_lon) * 111 * cos(radians((min_lat + max_lat) / 2)) AS w FROM b)
+SELECT s.aoi_id, coalesce(t.total, 0) AS total_shots, CAST(coalesce(c.n, 0) AS INTEGER) AS n_cells,
+       round(h, 2) AS height_km, round(w, 2) AS width_km, round(h * w, 2) AS area_km2,
+       CASE WHEN h * w <= 0 THEN 0.0 ELSE round(coalesce(t.total, 0) / (h * w), 2) END AS density
+FROM s LEFT JOIN t ON s.aoi_id = t.aoi_id LEFT JOIN c ON s.aoi_id = c.aoi_id
+"""
+
+SHOTS_CSV_EXPORT_SQL = "SELECT aoi_id, beam, latitude, longitude, rh98 FROM (" + VALID_BOXES_SQL + """) b
+JOIN """ + _GOOD + """ s
+  ON s.longitude BETWEEN b.min_lon AND b.max_lon AND s.latitude BETWEEN b.min_lat AND b.max_lat
+"""
+
+AOI_SHOTS_DATED_SQL = "WITH b AS (" + VALID_BOXES_SQL + r"""),
+d AS (SELECT aoi_id,
+        CASE WHEN shot_start IS NULL THEN DATE '2024-01-01'
+             WHEN regexp_full_match(shot_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(shot_start AS DATE) END AS ws,
+        CASE WHEN shot_end IS NULL THEN DATE '2025-12-31'
+             WHEN regexp_full_match(shot_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(shot_end AS DATE) END AS we
+      FROM aoi_requests)
+SELECT b.aoi_id, s.shot_id, s.ts, s.rh98 FROM b JOIN d ON b.aoi_id = d.aoi_id JOIN """ + _GOOD + """ s
+  ON s.longitude BETWEEN b.min_lon AND b.max_lon AND s.latitude BETWEEN b.min_lat AND b.max_lat
+WHERE d.ws IS NOT NULL AND d.we IS NOT NULL AND d.ws <= d.we AND s.ts IS NOT NULL
+  AND CAST(s.ts AS DATE) BETWEEN d.ws AND d.we
+"""

@@ -68,7 +68,7 @@ def label_clean(shots: DataFrame, boxes: DataFrame, grids: DataFrame, cover_pixe
     Areas in the contiguous United States keep shots on pixels at most 10 % impervious;
     others drop built-up land cover. Each area uses exactly one rule.
     """
-    flag = F.broadcast(conus_flag(boxes))
+    flag = conus_flag(boxes)
     imp = impervious_rule(shots, grids, cover_pixels).withColumnRenamed("keep", "keep_imp")
     wc = builtup_rule(shots, grids, cover_pixels).withColumnRenamed("keep", "keep_wc")
     df = imp.join(wc, ["aoi_id", "shot_id"]).join(flag, "aoi_id")
@@ -89,7 +89,7 @@ def clean_funnel(cleaned: DataFrame) -> DataFrame:
 def optical_pixel_of(shots: DataFrame, grids: DataFrame) -> DataFrame:
     """The optical pixel of its area's grid holding each shot, projected to the grid's UTM
     zone: adds ``grid_id``, ``px_row``, ``px_col`` and ``on_grid``."""
-    g = F.broadcast(R.prefixed(R.grids_of(grids, "optical"), "g_"))
+    g = R.prefixed(R.grids_of(grids, "optical"), "g_")
     df = shots.join(g, F.col("aoi_id") == F.col("g_aoi_id"), "left")
     df = to_utm(df, "longitude", "latitude", "g_epsg", "_x", "_y")
     row, col, inside = R.locate(F.col("_x"), F.col("_y"), "g_")

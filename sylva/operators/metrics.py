@@ -121,7 +121,7 @@ def calibration_line(preds: DataFrame) -> DataFrame:
 
 
 def _bounds(df: DataFrame, value: str = "observed") -> DataFrame:
-    return F.broadcast(df.groupBy("model_name").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")))
+    return df.groupBy("model_name").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
 
 
 def binned_predictions(preds: DataFrame, n_bins: int = 10) -> DataFrame:
@@ -145,7 +145,7 @@ def error_by_height(preds: DataFrame, n_bins: int = 15) -> DataFrame:
     df = counted(preds)
     bounds = df.groupBy("model_name").agg(F.min("observed").alias("_lo"), F.max("observed").alias("_hi"))
     lo, hi = widened_bounds(F.col("_lo"), F.col("_hi"))
-    bounds = F.broadcast(bounds.select("model_name", lo.alias("_lo"), hi.alias("_hi")))
+    bounds = bounds.select("model_name", lo.alias("_lo"), hi.alias("_hi"))
     b = bin_index(F.col("observed"), F.col("_lo"), F.col("_hi"), n_bins)
     agg = (df.join(bounds, "model_name").withColumn("bin", b)
            .groupBy("model_name", "bin").agg(
@@ -165,7 +165,7 @@ def longitude_strips(shots: DataFrame, k: int = 5, keys: list[str] | None = None
     keys = keys or []
     if keys:
         bounds = shots.groupBy(*keys).agg(F.min("longitude").alias("_lo"), F.max("longitude").alias("_hi"))
-        df = shots.join(F.broadcast(bounds), keys)
+        df = shots.join(bounds, keys)
     else:
         b = shots.agg(F.min("longitude").alias("_lo"), F.max("longitude").alias("_hi")).first()
         df = shots.withColumn("_lo", F.lit(b["_lo"])).withColumn("_hi", F.lit(b["_hi"]))
@@ -184,7 +184,7 @@ def spatial_folds(shots: DataFrame, k: int = 5) -> DataFrame:
     agg = folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
                                      F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"))
     spine = shots.sparkSession.range(k).select(F.col("id").cast("int").alias("fold"))
-    out = spine.join(F.broadcast(agg), "fold", "left")
+    out = spine.join(agg, "fold", "left")
     n_test = F.coalesce("n_test", F.lit(0)).cast("bigint")
     return out.select("fold", (F.lit(total) - n_test).cast("bigint").alias("n_train"), n_test.alias("n_test"),
                       "lon_min", "lon_max")

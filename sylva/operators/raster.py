@@ -3,8 +3,9 @@
 A raster is a pixel table ``grid_id, px_row, px_col, <bands>`` plus a row of the grid table
 ``grid_id, aoi_id, product, epsg, a..f, height, width, nodata`` (x = c + col·a + row·b,
 y = f + col·d + row·e). Missing values are NULL. Operators join pixels on their keys and
-aggregate per pixel, so work scales with pixels; the grid and scene tables are small and
-are broadcast.
+aggregate per pixel, so work scales with pixels. The grid and scene tables are joined
+without hints: adaptive execution broadcasts them when their measured size is under the
+broadcast threshold and falls back to a shuffle join when it is not.
 
 Dense pixel spines (every row and column of a grid) are generated from the grid table in
 256 × 256 tiles: the tiles are exploded, spread by repartitioning, and only then exploded
@@ -111,7 +112,7 @@ def optical_scenes_used(optical_pixels: DataFrame, scenes: DataFrame, max_scenes
 def median_composite(optical_pixels: DataFrame, used: DataFrame) -> DataFrame:
     """Per-pixel median of each band over the used scenes (missing values ignored), NDVI of
     the medians, and how many used scenes cover the pixel."""
-    px = optical_pixels.join(F.broadcast(used.select("grid_id", "scene_id")), ["grid_id", "scene_id"])
+    px = optical_pixels.join(used.select("grid_id", "scene_id"), ["grid_id", "scene_id"])
     comp = px.groupBy(*PIXEL_KEY).agg(*[F.median(optical_value(b)).alias(b) for b in OPTICAL_BANDS],
                                       F.count(F.lit(1)).cast("int").alias("n_scenes"))
     return comp.select(*PIXEL_KEY, *OPTICAL_BANDS, ndvi_of(F.col("b08"), F.col("b04")).alias("ndvi"), "n_scenes")
@@ -131,7 +132,7 @@ def radar_scenes_used(radar_pixels: DataFrame, scenes: DataFrame, max_scenes: in
 
 def radar_composite(radar_pixels: DataFrame, used: DataFrame, bounds: tuple[float, float] = RADAR_CLIP) -> DataFrame:
     """Median VV and VH per pixel over the used scenes, clipped to ``bounds``."""
-    px = radar_pixels.join(F.broadcast(used.select("grid_id", "scene_id")), ["grid_id", "scene_id"])
+    px = radar_pixels.join(used.select("grid_id", "scene_id"), ["grid_id", "scene_id"])
     comp = px.groupBy(*PIXEL_KEY).agg(*[F.median(nan_to_null(b)).alias(b) for b in RADAR_BANDS])
     return comp.select(*PIXEL_KEY, *[clip(b, *bounds).alias(b) for b in RADAR_BANDS])
 
@@ -140,7 +141,7 @@ def radar_composite(radar_pixels: DataFrame, used: DataFrame, bounds: tuple[floa
 
 def mask_nodata(pixels: DataFrame, grids: DataFrame, value: str = "elevation") -> DataFrame:
     """The grid's declared nodata value and NaN become NULL; ``masked`` says which changed."""
-    g = F.broadcast(grids.select("grid_id", "nodata"))
+    g = grids.select("grid_id", "nodata")
     v = F.col(value).cast("double")
     bad = v.isNotNull() & (F.isnan(v) | (F.col("nodata").isNotNull() & (v == F.col("nodata"))))
     return (pixels.join(g, "grid_id", "left")
@@ -178,7 +179,7 @@ def terrain(masked: DataFrame, grids: DataFrame, pixel_size: float = DEFAULT_PIX
     Each gradient is a window over one grid column (or row), so a partition holds one
     column of one grid and the two passes cost two shuffles.
     """
-    g = F.broadcast(grids.select("grid_id", "height", "width"))
+    g = grids.select("grid_id", "height", "width")
     df = masked.select(*PIXEL_KEY, "elevation").join(g, "grid_id")
     df = df.withColumn("g_row", _neighbour_diff("elevation", "px_row", "px_col", "height"))
     df = df.withColumn("g_col", _neighbour_diff("elevation", "px_col", "px_row", "width"))
@@ -198,7 +199,7 @@ def mosaic(masked: DataFrame, grids: DataFrame) -> DataFrame:
         "grid_id", "aoi_id", "height", "width",
         F.round((F.col("c") - F.col("c0")) / F.col("a")).cast("int").alias("col_off"),
         F.round((F.col("f") - F.col("f0")) / F.col("e")).cast("int").alias("row_off"))
-    tiles = F.broadcast(tiles)
+    tiles = tiles
     values = (masked.where(F.col("elevation").isNotNull()).join(tiles, "grid_id")
               .select("aoi_id", (F.col("px_row") + F.col("row_off")).alias("px_row"),
                       (F.col("px_col") + F.col("col_off")).alias("px_col"), "grid_id", "elevation"))
@@ -221,7 +222,7 @@ def zoom(masked: DataFrame, grids: DataFrame, out_h: int | None = None, out_w: i
     target = g.select("grid_id", F.col("height").alias("src_h"), F.col("width").alias("src_w"),
                       oh.cast("int").alias("height"), ow.cast("int").alias("width"))
     px = grid_pixels(target, keep=["src_h", "src_w"])
-    px = px.join(F.broadcast(target.select("grid_id", F.col("height").alias("oh"), F.col("width").alias("ow"))),
+    px = px.join(target.select("grid_id", F.col("height").alias("oh"), F.col("width").alias("ow")),
                  "grid_id")
     r = F.col("px_row") * (F.col("src_h") - 1) / (F.col("oh") - 1)
     s = F.col("px_col") * (F.col("src_w") - 1) / (F.col("ow") - 1)
@@ -248,7 +249,7 @@ def target_centres(grids: DataFrame, product: str = "optical") -> DataFrame:
     """Every pixel centre of the ``product`` grids: key, aoi, CRS and map coordinates."""
     g = grids_of(grids, product)
     px = grid_pixels(g)
-    affine = F.broadcast(g.select("grid_id", "aoi_id", "epsg", "a", "b", "c", "d", "e", "f"))
+    affine = g.select("grid_id", "aoi_id", "epsg", "a", "b", "c", "d", "e", "f")
     return with_centres(px.join(affine, "grid_id")).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
 
 
@@ -273,7 +274,7 @@ def warp_bilinear(centres: DataFrame, source: DataFrame, source_grids: DataFrame
     is the weighted mean of the up to four neighbouring source pixels that exist and hold a
     value, weights ``(1 - |du|)(1 - |dv|)``; NULL when none does.
     """
-    sg = F.broadcast(prefixed(source_grids, "s_", ["grid_id", "aoi_id", "epsg", "a", "c", "e", "f"]))
+    sg = prefixed(source_grids, "s_", ["grid_id", "aoi_id", "epsg", "a", "c", "e", "f"])
     df = centres.join(sg, F.col("aoi_id") == F.col("s_aoi_id"))
     df = _source_xy(df)
     u = (F.col("sx") - F.col("s_c")) / F.col("s_a") - 0.5
@@ -307,7 +308,7 @@ def sample_nearest(points: DataFrame, grids: DataFrame, values: DataFrame, value
     and grid that holds it, with ``grid_id`` and the value columns (NULL when absent).
     """
     keys = keys or PIXEL_KEY
-    g = F.broadcast(prefixed(grids, "g_"))
+    g = prefixed(grids, "g_")
     df = points.join(g, F.col("aoi_id") == F.col("g_aoi_id"))
     df = to_grid_crs(df, lon, lat, "g_epsg", "_gx", "_gy")
     row, col, inside = locate(F.col("_gx"), F.col("_gy"), "g_")
@@ -351,7 +352,7 @@ def terrain_fill(grids: DataFrame, dem_terrain: DataFrame) -> DataFrame:
     tiles (first tile by grid_id holding a value); zeros, flagged, where an area has no tile."""
     centres = with_lonlat(target_centres(grids)).select(*PIXEL_KEY, "aoi_id", "lon", "lat")
     dem_grids = grids_of(grids, "dem")
-    has_dem = F.broadcast(dem_grids.select("aoi_id").distinct().withColumn("_has_dem", F.lit(True)))
+    has_dem = dem_grids.select("aoi_id").distinct().withColumn("_has_dem", F.lit(True))
     hit = sample_nearest(centres.withColumnRenamed("grid_id", "t_grid"), dem_grids, dem_terrain,
                          ["elevation", "slope", "aspect"], keys=["t_grid", "px_row", "px_col"])
     hit = hit.where(F.col("elevation").isNotNull())
@@ -374,7 +375,7 @@ def color_stretch(composite: DataFrame) -> DataFrame:
     true_bands = {"red": "b04", "green": "b03", "blue": "b02"}
     bounds = composite.groupBy("grid_id").agg(*[F.min(b).alias("_lo_" + b) for b in true_bands.values()],
                                               *[F.max(b).alias("_hi_" + b) for b in true_bands.values()])
-    df = composite.join(F.broadcast(bounds), "grid_id")
+    df = composite.join(bounds, "grid_id")
 
     def stretch(b):
         lo, hi = F.col("_lo_" + b), F.col("_hi_" + b)
@@ -453,7 +454,7 @@ def window_for_boxes(boxes: DataFrame, grids: DataFrame, steps: int = 8) -> Data
     Returns ``aoi_id, grid_id, row0, row1, col0, col1`` (inclusive) and the projected
     bounds; empty windows are dropped.
     """
-    g = F.broadcast(prefixed(grids_of(grids, "optical"), "g_"))
+    g = prefixed(grids_of(grids, "optical"), "g_")
     df = boxes.join(g, F.col("aoi_id") == F.col("g_aoi_id"))
     ts = [i / steps for i in range(steps + 1)]
     pts = []
@@ -486,8 +487,8 @@ def window_for_boxes(boxes: DataFrame, grids: DataFrame, steps: int = 8) -> Data
 
 def window_scan(optical_pixels: DataFrame, windows: DataFrame, used: DataFrame) -> DataFrame:
     """Only the pixels inside each area's window, for the grid's used scenes."""
-    w = F.broadcast(windows.select("aoi_id", "grid_id", "row0", "row1", "col0", "col1")
-                    .join(used.select("grid_id", "scene_id"), "grid_id"))
+    w = (windows.select("aoi_id", "grid_id", "row0", "row1", "col0", "col1")
+         .join(used.select("grid_id", "scene_id"), "grid_id"))
     px = optical_pixels.join(w, ["grid_id", "scene_id"])
     inside = F.col("px_row").between(F.col("row0"), F.col("row1")) & F.col("px_col").between(F.col("col0"), F.col("col1"))
     return px.where(inside).select("aoi_id", "grid_id", "scene_id", "px_row", "px_col", *OPTICAL_BANDS)
@@ -524,3 +525,75 @@ def write_raster(pixels: DataFrame, grid_rows: DataFrame, folder: str, tile: int
 def read_raster(spark, folder: str) -> tuple[DataFrame, DataFrame]:
     return (spark.read.parquet(f"{folder}/pixels").drop("tile_row", "tile_col"),
             spark.read.parquet(f"{folder}/grid"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_missing(c: str) -> str:
+    return f"({c} IS NULL OR CAST({c} AS VARCHAR) ILIKE '%nan%')"
+
+
+def _sql_band(b: str) -> str:
+    return f"CASE WHEN {_sql_missing(b)} OR {b} = 0 THEN NULL ELSE CAST({b} AS DOUBLE) END AS {b}"
+
+
+NDVI_SQL = f"""
+SELECT grid_id, scene_id, px_row, px_col,
+  CASE WHEN {_sql_missing('b04')} OR {_sql_missing('b08')} THEN NULL
+       ELSE (CAST(b08 AS DOUBLE) - CAST(b04 AS DOUBLE)) / (CAST(b08 AS DOUBLE) + CAST(b04 AS DOUBLE) + 1e-10) END AS ndvi
+FROM optical_pixels
+"""
+
+NODATA_MASK_SQL = f"""
+SELECT p.grid_id, p.px_row, p.px_col,
+  CASE WHEN {_sql_missing('elevation')} OR coalesce(CAST(elevation AS DOUBLE) = g.nodata, false) THEN NULL
+       ELSE CAST(elevation AS DOUBLE) END AS elevation,
+  ({_sql_missing('elevation')} OR coalesce(CAST(elevation AS DOUBLE) = g.nodata, false)) AS masked
+FROM dem_pixels p LEFT JOIN raster_grids g ON p.grid_id = g.grid_id
+"""
+
+RASTER_STATS_SQL = f"""
+WITH m AS ({NODATA_MASK_SQL}),
+a AS (SELECT grid_id, avg(elevation) AS mean, median(elevation) AS median, stddev_pop(elevation) AS std,
+             min(elevation) AS min, max(elevation) AS max, quantile_cont(elevation, 0.25) AS p25,
+             quantile_cont(elevation, 0.5) AS p50, quantile_cont(elevation, 0.75) AS p75,
+             quantile_cont(elevation, 0.95) AS p95, count(*) AS valid
+      FROM m WHERE elevation IS NOT NULL GROUP BY grid_id)
+SELECT g.grid_id, a.mean, a.median, a.std, a.min, a.max, a.p25, a.p50, a.p75, a.p95,
+       coalesce(a.valid, 0) AS valid, CAST(g.height AS BIGINT) * g.width - coalesce(a.valid, 0) AS missing,
+       CAST(g.height AS BIGINT) * g.width AS total
+FROM raster_grids g LEFT JOIN a ON g.grid_id = a.grid_id WHERE g.product = 'dem'
+"""
+
+_ASSET_LIST = "[" + ", ".join(f"'{k}'" for k in OPTICAL_ASSETS) + "]"
+
+MEDIAN_COMPOSITE_SQL = f"""
+WITH present AS (SELECT DISTINCT grid_id, scene_id FROM optical_pixels),
+ok AS (SELECT scene_id, ts FROM scenes WHERE coalesce(cloud_cover < 20, false)
+         AND list_bool_and(list_transform({_ASSET_LIST}, lambda k: list_contains(map_keys(assets), k)))),
+used AS (SELECT p.grid_id, p.scene_id FROM present p JOIN ok ON p.scene_id = ok.scene_id
+         QUALIFY row_number() OVER (PARTITION BY p.grid_id ORDER BY ok.ts DESC, p.scene_id) <= 10),
+v AS (SELECT o.grid_id, o.px_row, o.px_col, {', '.join(_sql_band(b) for b in OPTICAL_BANDS)}
+      FROM optical_pixels o JOIN used ON o.grid_id = used.grid_id AND o.scene_id = used.scene_id),
+c AS (SELECT grid_id, px_row, px_col, {', '.join(f'median({b}) AS {b}' for b in OPTICAL_BANDS)},
+             CAST(count(*) AS INTEGER) AS n_scenes FROM v GROUP BY grid_id, px_row, px_col)
+SELECT grid_id, px_row, px_col, {', '.join(OPTICAL_BANDS)}, (b08 - b04) / (b08 + b04 + 1e-10) AS ndvi, n_scenes FROM c
+"""
+
+RADAR_COMPOSITE_SQL = f"""
+WITH present AS (SELECT DISTINCT grid_id, scene_id FROM radar_pixels),
+cand AS (SELECT p.grid_id, p.scene_id, s.collection, s.ts,
+                bool_or(s.collection = 'sentinel-1-rtc') OVER (PARTITION BY p.grid_id) AS has_rtc
+         FROM present p JOIN scenes s ON p.scene_id = s.scene_id
+         WHERE s.collection IN ('sentinel-1-rtc', 'sentinel-1-grd')),
+used AS (SELECT grid_id, scene_id FROM cand
+         WHERE collection = CASE WHEN has_rtc THEN 'sentinel-1-rtc' ELSE 'sentinel-1-grd' END
+         QUALIFY row_number() OVER (PARTITION BY grid_id ORDER BY ts DESC, scene_id) <= 5),
+v AS (SELECT r.grid_id, r.px_row, r.px_col,
+             CASE WHEN {_sql_missing('vv')} THEN NULL ELSE CAST(vv AS DOUBLE) END AS vv,
+             CASE WHEN {_sql_missing('vh')} THEN NULL ELSE CAST(vh AS DOUBLE) END AS vh
+      FROM radar_pixels r JOIN used ON r.grid_id = used.grid_id AND r.scene_id = used.scene_id)
+SELECT grid_id, px_row, px_col, least(greatest(median(vv), -50.0), 10.0) AS vv,
+       least(greatest(median(vh), -50.0), 10.0) AS vh
+FROM v GROUP BY grid_id, px_row, px_col
+"""

@@ -343,7 +343,7 @@ def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
                              optical, ["height"])
     extent = geo.select("grid_id", F.col("w").alias("west"), F.col("e_").alias("east"),
                         F.col("s").alias("south"), F.col("n").alias("north"))
-    return warped.join(F.broadcast(extent), "grid_id")
+    return warped.join(extent, "grid_id")
 
 
 # ---------------------------------------------------------------- whole job and reports

@@ -37,7 +37,7 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
                   done_granules: DataFrame | None = None) -> None:
     """Ingest one micro-batch of decoded beam groups; safe to run again for the same id."""
     if done_granules is not None:
-        batch = batch.join(F.broadcast(done_granules.select("granule_id").distinct()), "granule_id", "left_anti")
+        batch = batch.join(done_granules.select("granule_id").distinct(), "granule_id", "left_anti")
     batch = batch.persist()
     shots, rejects = S.flatten_granules(batch)
     kept = S.distinct_shots(shots.where(S.strict_quality()))

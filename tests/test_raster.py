@@ -160,3 +160,18 @@ def test_warp_identity_on_same_grid(spark):
                                  "grid_id string, px_row int, px_col int, vv double, vh double")
     out = R.warp_bilinear(R.target_centres(tgt), vals, grids, ["vv", "vh"]).collect()
     assert all(r.vv == pytest.approx(r.px_row * 3 + r.px_col) for r in out)
+
+
+SQL_CASES = [
+    (raster.ndvi, R.NDVI_SQL),
+    (raster.nodata_mask, R.NODATA_MASK_SQL),
+    (raster.raster_stats, R.RASTER_STATS_SQL),
+    (raster.median_composite, R.MEDIAN_COMPOSITE_SQL),
+    (raster.radar_composite, R.RADAR_COMPOSITE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_against_sql(spark, sf001, job, sql):
+    from .oracle import compare, duck
+    compare(job(spark, sf001), duck(sf001), sql)

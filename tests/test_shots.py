@@ -22,9 +22,16 @@ CASES = [
     (P.aoi_cells, A.AOI_CELLS_SQL),
     (P.shot_summary, A.SHOT_SUMMARY_SQL),
     (P.sample_sufficiency, A.SAMPLE_SUFFICIENCY_SQL),
+    (P.aoi_stats, A.AOI_STATS_SQL),
+    (P.aoi_shots_dated, A.AOI_SHOTS_DATED_SQL),
 ]
 
 
+def test_csv_export_round_trip(spark, sf001):
+    from sylva.plans import store
+    compare(store.shots_csv_export(spark, sf001), duck(sf001), A.SHOTS_CSV_EXPORT_SQL)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_against_sql(spark, sf001, job, sql):
     compare(job(spark, sf001), duck(sf001), sql)
