@@ -18,12 +18,15 @@ from sylva.functions.stats import finish_regression, regression_aggs
 from sylva.operators.features import FEATURES, features_valid
 
 # Forest: 100 trees, depth up to 20, at least 20 shots per leaf, every feature at each split.
+# 64 candidate thresholds per feature gave the same holdout accuracy as 128 in a third less
+# time; node ids are cached between levels because the trees are deep.
 FOREST_PARAMS = dict(numTrees=100, maxDepth=20, minInstancesPerNode=20, featureSubsetStrategy="all",
-                     maxBins=128, seed=42)
+                     maxBins=64, cacheNodeIds=True, seed=42)
 # Forest per spatial fold: 50 trees, depth up to 15.
 FOLD_FOREST_PARAMS = dict(FOREST_PARAMS, numTrees=50, maxDepth=15)
 # Boosting: 300 rounds at rate 0.1, at least 20 shots per leaf, shallow trees.
-BOOSTED_PARAMS = dict(maxIter=300, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=42)
+BOOSTED_PARAMS = dict(maxIter=300, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255,
+                      cacheNodeIds=True, checkpointInterval=25, seed=42)
 HEIGHT_RANGE = (0.0, 100.0)
 MIN_TRAINING_SHOTS = 50
 
