@@ -146,11 +146,14 @@ def maybe_broadcast(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_CELLS)
     return F.broadcast(df) if rows <= limit else df
 
 
-def shots_in_boxes(shots: DataFrame, boxes: DataFrame, box_cols: list[str] | None = None) -> DataFrame:
+def shots_in_boxes(shots: DataFrame, boxes: DataFrame, box_cols: list[str] | None = None,
+                   distinct: bool = True) -> DataFrame:
     """Every shot once per box that holds it, edges inclusive.
 
     ``boxes`` needs ``aoi_id`` and the four bounds; extra columns listed in ``box_cols``
-    are carried to the output. ``shots`` needs ``latitude`` and ``longitude``.
+    are carried to the output. ``shots`` needs ``shot_id``, ``latitude`` and ``longitude``
+    and may still hold replayed copies: they are removed after the join, keyed on
+    (aoi_id, shot_id), so only shots inside some box are shuffled.
     """
     keep = ["aoi_id"] + (box_cols or [])
     cells = box_cells(boxes.select(*dict.fromkeys(keep + BOX)))
@@ -160,7 +163,8 @@ def shots_in_boxes(shots: DataFrame, boxes: DataFrame, box_cols: list[str] | Non
     joined = located.join(cells, ["lat_cell", "lon_cell"], "inner")
     inside = (F.col("longitude").between(F.col("min_lon"), F.col("max_lon"))
               & F.col("latitude").between(F.col("min_lat"), F.col("max_lat")))
-    return joined.where(inside).drop("lat_cell", "lon_cell", *BOX)
+    out = joined.where(inside).drop("lat_cell", "lon_cell", *BOX)
+    return out.dropDuplicates(["aoi_id", "shot_id"]) if distinct else out
 
 
 def existing_cells(shots: DataFrame) -> DataFrame:

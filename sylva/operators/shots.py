@@ -70,6 +70,17 @@ def good_shots(lidar_shots: DataFrame, columns: list[str] | None = None,
     return distinct_shots(kept)
 
 
+def good_rows(lidar_shots: DataFrame, columns: list[str] | None = None,
+              extra: Column | None = None) -> DataFrame:
+    """Rows passing the strict preset, projected, with replayed copies still present.
+
+    Use it when a join shrinks the rows first (study areas cover a small part of the
+    world), and remove copies after the join on the join key plus ``shot_id``.
+    """
+    cols = columns or SHOT_COLUMNS
+    return lidar_shots.where(strict_quality(extra)).select(*dict.fromkeys(cols + ["shot_id"]))
+
+
 def with_cells(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     return df.withColumn("lat_cell", cell_index(lat)).withColumn("lon_cell", cell_index(lon))
 

@@ -43,7 +43,7 @@ class Workspace:
     @cached_property
     def shots(self) -> DataFrame:
         """Distinct good shots inside each raster area's box."""
-        good = S.good_shots(self.t.lidar_shots, ["shot_id", "latitude", "longitude", "rh98"])
+        good = S.good_rows(self.t.lidar_shots, ["shot_id", "latitude", "longitude", "rh98"])
         return A.shots_in_boxes(good, self.boxes).select("aoi_id", "shot_id", "latitude", "longitude", "rh98")
 
     @cached_property

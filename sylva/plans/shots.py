@@ -64,7 +64,7 @@ def granule_flatten(spark: SparkSession, root: str, reject_dir: str | None = Non
 
 def _good_for_areas(spark: SparkSession, root: str, cols: list[str]):
     t = Tables(spark, root)
-    return S.good_shots(t.lidar_shots, cols), t.aoi_requests
+    return S.good_rows(t.lidar_shots, cols), t.aoi_requests
 
 
 def aoi_shots(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +94,7 @@ def aoi_cells(spark: SparkSession, root: str) -> DataFrame:
 def aoi_stats(spark: SparkSession, root: str) -> DataFrame:
     """Shots, nearby cells, size and shot density per valid study area."""
     t = Tables(spark, root)
-    good = S.good_shots(t.lidar_shots, ["shot_id", "latitude", "longitude"])
+    good = S.good_rows(t.lidar_shots, ["shot_id", "latitude", "longitude"])
     boxes = A.valid_boxes(t.aoi_requests)
     cells = A.existing_cells(t.lidar_shots.where(S.strict_quality()))
     return A.box_stats(boxes, A.shots_in_boxes(good, boxes), cells)
