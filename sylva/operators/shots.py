@@ -273,3 +273,50 @@ SELECT s.shot_id, r.region, CAST(floor(s.latitude) AS INTEGER) AS lat_cell,
 FROM (""" + GOOD_SHOTS_SQL + """) s JOIN regions r
   ON s.longitude BETWEEN r.r_min_lon AND r.r_max_lon AND s.latitude BETWEEN r.r_min_lat AND r.r_max_lat
 """
+
+_NAN = "CAST({0} AS VARCHAR) ILIKE '%nan%'"
+
+GRANULE_FLATTEN_SQL = """
+WITH g AS (
+  SELECT * FROM beam_chunks
+  WHERE starts_with(group_name, 'BEAM') AND shot_number IS NOT NULL AND beam IS NOT NULL
+    AND lat_lowestmode IS NOT NULL AND lon_lowestmode IS NOT NULL AND rh IS NOT NULL
+    AND quality_flag IS NOT NULL AND degrade_flag IS NOT NULL AND solar_elevation IS NOT NULL
+    AND sensitivity IS NOT NULL
+    AND len(beam) = len(shot_number) AND len(lat_lowestmode) = len(shot_number)
+    AND len(lon_lowestmode) = len(shot_number) AND len(rh) = len(shot_number)
+    AND len(quality_flag) = len(shot_number) AND len(degrade_flag) = len(shot_number)
+    AND len(solar_elevation) = len(shot_number) AND len(sensitivity) = len(shot_number)),
+x AS (SELECT *, unnest(range(len(shot_number))) AS i FROM g),
+y AS (SELECT granule_id, group_name, CAST(i AS INTEGER) AS position, shot_number[i + 1] AS shot_id,
+             beam[i + 1] AS beam, lat_lowestmode[i + 1] AS latitude, lon_lowestmode[i + 1] AS longitude,
+             CASE WHEN len(rh[i + 1]) >= 99 THEN CAST(rh[i + 1][99] AS DOUBLE) END AS r98,
+             quality_flag[i + 1] AS quality_flag, degrade_flag[i + 1] AS degrade_flag,
+             CAST(solar_elevation[i + 1] AS DOUBLE) AS se, CAST(sensitivity[i + 1] AS DOUBLE) AS sv
+      FROM x)
+SELECT granule_id, group_name, position, shot_id, beam, latitude, longitude,
+       CASE WHEN """ + _NAN.format("r98") + """ THEN NULL ELSE r98 END AS rh98, quality_flag, degrade_flag,
+       CASE WHEN """ + _NAN.format("se") + """ THEN NULL ELSE se END AS solar_elevation,
+       CASE WHEN """ + _NAN.format("sv") + """ THEN NULL ELSE sv END AS sensitivity
+FROM y
+"""
+
+
+def _sql_normal(dim: str) -> str:
+    key = "md5(CAST(shot_id AS VARCHAR) || ':' || CAST(copy AS VARCHAR) || ':42:" + dim + "')"
+    u1 = f"((('0x' || substr({key}, 1, 8))::BIGINT + 1) / 4294967297.0)"
+    u2 = f"((('0x' || substr({key}, 9, 8))::BIGINT) / 4294967296.0)"
+    return f"(sqrt(-2 * ln({u1})) * cos(2 * pi() * {u2}))"
+
+
+AUGMENT_SHOTS_SQL = """
+WITH g AS (""" + GOOD_SHOTS_SQL + """),
+m AS (SELECT CASE WHEN count(*) >= 5 THEN 3 ELSE 0 END AS m FROM g),
+c AS (SELECT g.*, CAST(unnest(range(m.m + 1)) AS INTEGER) AS copy FROM g, m)
+SELECT shot_id, copy, copy > 0 AS synthetic,
+       CASE WHEN copy > 0 THEN latitude + 0.001 * """ + _sql_normal("lat") + """ ELSE latitude END AS latitude,
+       CASE WHEN copy > 0 THEN longitude + 0.001 * """ + _sql_normal("lon") + """ ELSE longitude END AS longitude,
+       CASE WHEN copy > 0 THEN rh98 * (1 + 0.15 * """ + _sql_normal("rh98") + """) ELSE rh98 END AS rh98,
+       CASE WHEN copy > 0 THEN NULL ELSE beam END AS beam
+FROM c
+"""

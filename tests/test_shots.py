@@ -24,6 +24,8 @@ CASES = [
     (P.sample_sufficiency, A.SAMPLE_SUFFICIENCY_SQL),
     (P.aoi_stats, A.AOI_STATS_SQL),
     (P.aoi_shots_dated, A.AOI_SHOTS_DATED_SQL),
+    (P.granule_flatten, S.GRANULE_FLATTEN_SQL),
+    (P.augment_shots, S.AUGMENT_SHOTS_SQL),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     (store.merge_plan, store.MERGE_PLAN_SQL),
     (store.merge_regional_stores, store.MERGE_REGIONAL_STORES_SQL),
     (store.multi_store_scan, store.MULTI_STORE_SCAN_SQL),
+    (store.cell_store_append, store.CELL_STORE_APPEND_SQL),
+    (ingest.ledger_json_export, I.LEDGER_JSON_EXPORT_SQL),
     (ingest.ledger_state, I.LEDGER_STATE_SQL),
     (ingest.pending_granules, I.PENDING_GRANULES_SQL),
     (ingest.failure_reasons, I.FAILURE_REASONS_SQL),
