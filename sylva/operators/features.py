@@ -117,9 +117,10 @@ def missing_profile(sampled: DataFrame) -> DataFrame:
 
 
 def layer_stack(grids: DataFrame, composite: DataFrame, radar_warped: DataFrame, terrain_at_pixels: DataFrame,
-                cover_warped: DataFrame) -> DataFrame:
+                cover_warped: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """Every optical pixel with all layers and its centre in degrees, in feature order."""
-    centres = R.with_lonlat(R.target_centres(grids)).select(*R.PIXEL_KEY, "aoi_id", "lon", "lat")
+    centres = centres if centres is not None else R.with_lonlat(R.target_centres(grids))
+    centres = centres.select(*R.PIXEL_KEY, "aoi_id", "lon", "lat")
     df = (centres.join(composite.select(*R.PIXEL_KEY, *OPTICAL_BANDS, "ndvi"), R.PIXEL_KEY, "left")
           .join(radar_warped, R.PIXEL_KEY, "left")
           .join(terrain_at_pixels.select(*R.PIXEL_KEY, "elevation", "slope", "aspect", "terrain_filled"),

@@ -327,10 +327,10 @@ def cover_lookup(points: DataFrame, grids: DataFrame, cover_pixels: DataFrame, p
     return points.select(*keys).join(per, keys, "left")
 
 
-def warp_nearest(grids: DataFrame, cover_pixels: DataFrame) -> DataFrame:
+def warp_nearest(grids: DataFrame, cover_pixels: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """Land-cover class and impervious share carried onto every optical pixel by nearest
     pixel; 0 off-grid or absent, impervious above 100 counts as 0."""
-    centres = with_lonlat(target_centres(grids))
+    centres = centres if centres is not None else with_lonlat(target_centres(grids))
     keys = ["t_grid", "px_row", "px_col"]
     pts = centres.select(F.col("grid_id").alias("t_grid"), "px_row", "px_col", "aoi_id", "lon", "lat")
     wc = cover_lookup(pts, grids, cover_pixels, "landcover", "lon", "lat", keys)
@@ -347,10 +347,11 @@ def pixel_coords(grids: DataFrame, product: str = "optical") -> DataFrame:
     return with_lonlat(target_centres(grids, product)).select(*PIXEL_KEY, "x", "y", "lon", "lat")
 
 
-def terrain_fill(grids: DataFrame, dem_terrain: DataFrame) -> DataFrame:
+def terrain_fill(grids: DataFrame, dem_terrain: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """Elevation, slope and aspect at every optical pixel centre from its area's elevation
     tiles (first tile by grid_id holding a value); zeros, flagged, where an area has no tile."""
-    centres = with_lonlat(target_centres(grids)).select(*PIXEL_KEY, "aoi_id", "lon", "lat")
+    centres = centres if centres is not None else with_lonlat(target_centres(grids))
+    centres = centres.select(*PIXEL_KEY, "aoi_id", "lon", "lat")
     dem_grids = grids_of(grids, "dem")
     has_dem = dem_grids.select("aoi_id").distinct().withColumn("_has_dem", F.lit(True))
     hit = sample_nearest(centres.withColumnRenamed("grid_id", "t_grid"), dem_grids, dem_terrain,

@@ -50,13 +50,18 @@ class Workspace:
     def composite(self) -> DataFrame:
         return cut_lineage(RP.optical_composite(self.spark, self.root))
 
+    @cached_property
+    def centres(self) -> DataFrame:
+        """Every optical pixel centre in map coordinates and degrees, computed once."""
+        return cut_lineage(R.with_lonlat(R.target_centres(self.grids)))
+
     @cached_property
     def stack(self) -> DataFrame:
-        radar = R.warp_bilinear(R.target_centres(self.grids), RP.radar_layer(self.spark, self.root),
+        radar = R.warp_bilinear(self.centres.drop("lon", "lat"), RP.radar_layer(self.spark, self.root),
                                 R.grids_of(self.grids, "radar"), ["vv", "vh"])
-        terrain = R.terrain_fill(self.grids, RP.dem_terrain(self.spark, self.root))
-        cover = R.warp_nearest(self.grids, self.t.cover_pixels)
-        return cut_lineage(FE.layer_stack(self.grids, self.composite, radar, terrain, cover))
+        terrain = R.terrain_fill(self.grids, RP.dem_terrain(self.spark, self.root), self.centres)
+        cover = R.warp_nearest(self.grids, self.t.cover_pixels, self.centres)
+        return cut_lineage(FE.layer_stack(self.grids, self.composite, radar, terrain, cover, self.centres))
 
     @cached_property
     def cleaned(self) -> DataFrame:
