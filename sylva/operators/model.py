@@ -2,11 +2,15 @@
 
 Features stay named columns until the MLlib boundary, where one VectorAssembler builds the
 vector in the shared feature order. Each study area gets its own distributed fit; the
-driver only loops over the (few) area ids, never over shots or pixels.
+driver only handles the list of area ids, never shots or pixels. Fits of different areas
+(and folds) are submitted from a small thread pool, so many small areas share the cluster
+instead of queueing one after another.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -29,6 +33,8 @@ BOOSTED_PARAMS = dict(maxIter=300, stepSize=0.1, maxDepth=5, minInstancesPerNode
                       cacheNodeIds=True, checkpointInterval=25, seed=42)
 HEIGHT_RANGE = (0.0, 100.0)
 MIN_TRAINING_SHOTS = 50
+# Upper bound on Spark jobs submitted at once by concurrent fits.
+MAX_CONCURRENT_FITS = 16
 
 
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:
@@ -78,9 +84,21 @@ def area_ids(df: DataFrame, min_rows: int = 0) -> list[int]:
     return sorted(r.aoi_id for r in counts.collect())
 
 
+def run_concurrently(spark, fn, items: list) -> list:
+    """``[fn(item) for item in items]`` with the calls made from a thread pool, so their
+    Spark jobs run side by side. The pool is sized by the session's default parallelism."""
+    workers = min(len(items), MAX_CONCURRENT_FITS, max(2, spark.sparkContext.defaultParallelism))
+    if workers <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def fit_per_area(df: DataFrame, estimator_fn, min_rows: int = MIN_TRAINING_SHOTS) -> dict[int, PipelineModel]:
-    """One model per area with enough rows."""
-    return {a: fit(df.where(F.col("aoi_id") == a), estimator_fn()) for a in area_ids(df, min_rows)}
+    """One model per area with enough rows, fitted concurrently."""
+    ids = area_ids(df, min_rows)
+    models = run_concurrently(df.sparkSession, lambda a: fit(df.where(F.col("aoi_id") == a), estimator_fn()), ids)
+    return dict(zip(ids, models))
 
 
 def score_per_area(models: dict[int, PipelineModel], df: DataFrame, out: str = "predicted") -> DataFrame | None:

@@ -72,9 +72,25 @@ class Workspace:
         return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.stack, self.t.cover_pixels))
 
     def forests(self, rows: DataFrame | None = None, params: dict | None = None) -> dict[int, PipelineModel]:
+        if rows is None and params is None:
+            return self.full_forests
         rows = self.features if rows is None else rows
         return MO.fit_per_area(rows, lambda: MO.forest(params))
 
+    @cached_property
+    def full_forests(self) -> dict[int, PipelineModel]:
+        """The mapping forest of each area, fitted once on all of its training rows."""
+        return MO.fit_per_area(self.features, MO.forest)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return FE.with_split(self.features)
+
+    @cached_property
+    def holdout_forests(self) -> dict[int, PipelineModel]:
+        """Each area's forest fitted on its 80 % training split, fitted once."""
+        return MO.fit_per_area(self.split.where(~F.col("is_test")), MO.forest)
+
 
 # ---------------------------------------------------------------- label cleaning and features
 
@@ -133,9 +149,10 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- training and scoring
 
 def _holdout(w: Workspace, estimator_fn, model_dir: str | None = None) -> DataFrame:
-    split = FE.with_split(w.features)
-    train, test = split.where(~F.col("is_test")), split.where("is_test")
-    models = MO.fit_per_area(train, estimator_fn)
+    split = w.split
+    test = split.where("is_test")
+    models = (w.holdout_forests if estimator_fn is MO.forest
+              else MO.fit_per_area(split.where(~F.col("is_test")), estimator_fn))
     if model_dir:
         for a, m in models.items():
             m.write().overwrite().save(f"{model_dir}/aoi_id={a}")
@@ -239,17 +256,24 @@ def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -
 
 # ---------------------------------------------------------------- validation
 
-def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None, keep_train: bool = False) -> DataFrame:
-    """Fit on all folds but one and score the held-out fold, for every area and fold."""
-    parts = []
-    for a in MO.area_ids(rows, MO.MIN_TRAINING_SHOTS):
-        area = rows.where(F.col("aoi_id") == a)
-        folds = sorted(r[0] for r in area.select(fold_col).distinct().collect())
-        for k in folds:
-            model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params))
-            parts.append(MO.predict(model, area.where(F.col(fold_col) == k)))
-    if not parts:
+def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFrame:
+    """Fit on all folds but one and score the held-out fold, for every area and fold.
+
+    The (area, fold) pairs come from one small aggregate; their fits run concurrently.
+    """
+    ids = MO.area_ids(rows, MO.MIN_TRAINING_SHOTS)
+    if not ids:
         return None
+    pairs = sorted((r[0], r[1]) for r in rows.where(F.col("aoi_id").isin(ids))
+                   .select("aoi_id", fold_col).distinct().collect())
+
+    def held_out(pair):
+        a, k = pair
+        area = rows.where(F.col("aoi_id") == a)
+        model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params))
+        return MO.predict(model, area.where(F.col(fold_col) == k))
+
+    parts = MO.run_concurrently(rows.sparkSession, held_out, pairs)
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
@@ -258,7 +282,11 @@ def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None, keep_train
 
 def kfold_cv(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold cross-validation of the forest per area; each shot is tested once."""
-    w = Workspace(spark, root)
+    return _kfold(Workspace(spark, root), k, seed)
+
+
+def _kfold(w: Workspace, k: int = 5, seed: int = 42) -> DataFrame:
+    spark = w.spark
     rows = M.with_folds(w.features, k, seed)
     scored = _fold_scores(rows, "fold", None)
     if scored is None:
@@ -282,8 +310,11 @@ def spatial_cv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def importance_rank(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of each area's forest, ranked, with a running total."""
-    w = Workspace(spark, root)
-    rows = [r for a, m in w.forests().items() for r in MO.importance_rows(m, a)]
+    return _ranked_importances(spark, Workspace(spark, root).forests())
+
+
+def _ranked_importances(spark: SparkSession, models: dict[int, PipelineModel]) -> DataFrame:
+    rows = [r for a, m in models.items() for r in MO.importance_rows(m, a)]
     df = spark.createDataFrame(rows, "aoi_id bigint, feature string, importance double")
     order = Window.partitionBy("aoi_id").orderBy(F.desc("importance"), "feature")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -381,15 +412,21 @@ def height_map_job(spark: SparkSession, root: str, out_dir: str | None = None) -
         rows.append((r.aoi_id, status, r.algorithm, r.n_shots))
     summary = spark.createDataFrame(rows, "aoi_id bigint, status string, algorithm string, n_shots bigint")
     ok = [(r[0], r[2]) for r in rows if r[1] == "ok"]
-    metrics, maps = [], []
-    for a, algo in ok:
+
+    def map_area(item):
+        a, algo = item
         area = FE.with_split(w.features.where(F.col("aoi_id") == a))
         model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(algo))
-        metrics.append(MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"]))
+        metric = MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"])
         model.write().overwrite().save(f"{out_dir}/models/aoi_id={a}")
         hmap = height_map(w, {a: model})
         hmap.write.mode("overwrite").parquet(f"{out_dir}/maps/aoi_id={a}")
-        maps.append(spark.read.parquet(f"{out_dir}/maps/aoi_id={a}").withColumn("aoi_id", F.lit(a).cast("bigint")))
+        return metric, spark.read.parquet(f"{out_dir}/maps/aoi_id={a}").withColumn("aoi_id", F.lit(a).cast("bigint"))
+
+    if ok:
+        w.stack  # built once here, before the per-area threads share it
+    done = MO.run_concurrently(spark, map_area, ok)
+    metrics, maps = [d[0] for d in done], [d[1] for d in done]
     result = summary
     if ok:
         met = metrics[0]
@@ -417,8 +454,8 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """One nested validation record per area: holdout metrics, class metrics, five-fold
     scores, top importances and feature correlations with the label."""
     w = Workspace(spark, root)
-    split = FE.with_split(w.features)
-    models = MO.fit_per_area(split.where(~F.col("is_test")), MO.forest)
+    split = w.split
+    models = w.holdout_forests
     if not models:
         return spark.createDataFrame([], "aoi_id bigint, report string")
     scored = MO.score_per_area(models, split.where("is_test"))
@@ -428,11 +465,11 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("aoi_id", F.col("model_name").cast("bigint")).drop("model_name")
                .groupBy("aoi_id").agg(F.collect_list(F.struct("height_class", "n", "r2", "rmse", "mae", "bias"))
                                       .alias("class_metrics")))
-    folds = kfold_cv(spark, root).groupBy("aoi_id").agg(
+    folds = _kfold(w).groupBy("aoi_id").agg(
         F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_std"),
         F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"),
         F.avg("mae").alias("mae_mean"), F.stddev_pop("mae").alias("mae_std"))
-    imp = importance_rank(spark, root).where(F.col("rank") <= 10).groupBy("aoi_id").agg(
+    imp = _ranked_importances(spark, models).where(F.col("rank") <= 10).groupBy("aoi_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))).alias("top_features"))
     corr = R.band_correlation(w.features.withColumnRenamed("aoi_id", "grid_id"), ["rh98", *FE.FEATURES])
     corr = (corr.where(F.col("band_a") == "rh98").where(F.col("band_b") != "rh98")
@@ -459,8 +496,8 @@ def run_metadata(spark: SparkSession, root: str) -> DataFrame:
     shots = w.shots.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rh98").alias("mean_rh98"),
                                           F.max("rh98").alias("max_rh98"))
     funnel = FE.clean_funnel(w.cleaned)
-    scores = train_forest(spark, root)
-    top = importance_rank(spark, root).where(F.col("rank") <= 5).groupBy("aoi_id").agg(
+    scores = _holdout(w, MO.forest)
+    top = _ranked_importances(spark, w.forests()).where(F.col("rank") <= 5).groupBy("aoi_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))).alias("top_features"))
     hmap = height_map(w, w.forests())
     mstats = hmap.groupBy("aoi_id").agg(
