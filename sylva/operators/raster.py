@@ -513,6 +513,22 @@ def target_grid(windows: DataFrame, used: DataFrame, resolution: DataFrame) -> D
 
 # ---------------------------------------------------------------- storage
 
+def tile_summary(pixels: DataFrame, value: str, keys: list[str] | None = None, tile: int = TILE) -> DataFrame:
+    """Per tile of ``tile`` × ``tile`` pixels: pixels present, pixels with a value, and the
+    mean and maximum value. ``keys`` are carried beside ``grid_id`` (for example the area).
+
+    One partial aggregate per task and a shuffle keyed on the tile; a tile holds at most
+    ``tile``² pixels, so no group can grow with the data.
+    """
+    keys = keys or []
+    v = F.col(value)
+    return (pixels.withColumn("tile_row", F.floor(F.col("px_row") / tile).cast("int"))
+            .withColumn("tile_col", F.floor(F.col("px_col") / tile).cast("int"))
+            .groupBy("grid_id", *keys, "tile_row", "tile_col")
+            .agg(F.count(F.lit(1)).alias("pixels"), F.count(v).alias("valid_pixels"),
+                 F.avg(v).alias(f"mean_{value}"), F.max(v).alias(f"max_{value}")))
+
+
 def write_raster(pixels: DataFrame, grid_rows: DataFrame, folder: str, tile: int = TILE) -> None:
     """Store a pixel table as Parquet partitioned by grid and 256 × 256 tile, sorted by
     row and column inside each tile, with the grid rows in ``{folder}/grid``."""

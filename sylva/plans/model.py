@@ -196,6 +196,15 @@ def predict_map(spark: SparkSession, root: str, folder: str | None = None) -> Da
     return pixels.select(*R.PIXEL_KEY, "height")
 
 
+def height_map_tiles_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per study area and 256-pixel tile of its height map: pixels, valid pixels, and mean
+    and maximum height, the numbers behind a tiled map preview."""
+    w = Workspace(spark, root)
+    tiles = R.tile_summary(height_map(w, w.forests()), "height", ["aoi_id"])
+    return tiles.select("aoi_id", "grid_id", "tile_row", "tile_col", F.col("pixels").cast("bigint"),
+                        F.col("valid_pixels").cast("bigint"), F.col("mean_height"), F.col("max_height"))
+
+
 def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Save each area's forest, reload it, and score its shots with both copies."""
     w = Workspace(spark, root)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.geo import cell_index
 from sylva.operators import shots as S
+from sylva.sources import store as ST
 from sylva.sources.tables import SCHEMAS
 
 STORE_COLUMNS = ["shot_id", "granule_id", "beam", "latitude", "longitude", "rh98", "solar_elevation",
@@ -44,7 +45,7 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
     kept = kept.select(*[c for c in STORE_COLUMNS if c not in ("lat_cell", "lon_cell")],
                        cell_index("latitude").alias("lat_cell"), cell_index("longitude").alias("lon_cell"))
     kept = kept.withColumn("batch_id", F.lit(int(batch_id)))
-    _write_batch_partitions(kept.repartition("lat_cell", "lon_cell"), store_dir, ["lat_cell", "lon_cell", "batch_id"])
+    _write_batch_partitions(ST.partition_for_write(kept), store_dir, ["lat_cell", "lon_cell", "batch_id"])
     _write_batch_partitions(rejects.withColumn("batch_id", F.lit(int(batch_id))), quarantine_dir, ["batch_id"])
     counts = kept.groupBy("granule_id").agg(F.count(F.lit(1)).alias("valid_shots"))
     ledger = (batch.select("granule_id").distinct().join(counts, "granule_id", "left")

@@ -175,3 +175,24 @@ SQL_CASES = [
 def test_against_sql(spark, sf001, job, sql):
     from .oracle import compare, duck
     compare(job(spark, sf001), duck(sf001), sql)
+
+
+def test_tile_summary_matches_pandas(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(7)
+    n = 3000
+    pdf = pd.DataFrame({"grid_id": rng.choice(["a", "b"], n), "px_row": rng.integers(0, 600, n),
+                        "px_col": rng.integers(0, 300, n), "height": rng.uniform(0, 50, n)})
+    pdf.loc[rng.choice(n, 300, replace=False), "height"] = np.nan  # missing heights
+    pdf = pd.concat([pdf, pdf.iloc[:50]])  # repeated pixels count as rows
+    df = spark.createDataFrame(pdf.astype({"px_row": "int32", "px_col": "int32"})).withColumn(
+        "height", F.when(~F.isnan("height"), F.col("height")))
+    got = R.tile_summary(df, "height", tile=256).toPandas().sort_values(["grid_id", "tile_row", "tile_col"])
+    pdf["tile_row"], pdf["tile_col"] = pdf.px_row // 256, pdf.px_col // 256
+    want = (pdf.groupby(["grid_id", "tile_row", "tile_col"])
+            .agg(pixels=("height", "size"), valid_pixels=("height", "count"), mean_height=("height", "mean"),
+                 max_height=("height", "max")).reset_index())
+    assert got["pixels"].tolist() == want["pixels"].tolist()
+    assert got["valid_pixels"].tolist() == want["valid_pixels"].tolist()
+    np.testing.assert_allclose(got["mean_height"], want["mean_height"], rtol=1e-9)
+    np.testing.assert_allclose(got["max_height"], want["max_height"], rtol=1e-12)

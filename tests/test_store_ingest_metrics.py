@@ -24,6 +24,7 @@ CASES = [
     (ingest.pending_granules, I.PENDING_GRANULES_SQL),
     (ingest.failure_reasons, I.FAILURE_REASONS_SQL),
     (ingest.ingest_report, I.INGEST_REPORT_SQL),
+    (ingest.granule_coverage, I.GRANULE_COVERAGE_SQL),
     (validation.regression_metrics, M.REGRESSION_METRICS_SQL),
     (validation.height_class_metrics, M.HEIGHT_CLASS_METRICS_SQL),
     (validation.metric_grades, M.METRIC_GRADES_SQL),
@@ -110,3 +111,31 @@ def test_append_is_idempotent(spark, sf0001, tmp_path):
 def test_bbox_scan_prunes_partitions(spark, sf0001):
     plan = store.bbox_scan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "lat_cell" in plan
+
+
+def test_store_compaction_keeps_every_row(spark, sf001):
+    out = store.store_compaction(spark, sf001)
+    cols = ["lat_cell", "lon_cell", "cell_key", "rows_before", "rows_after", "batches_before"]
+    compare(out.select(*cols), duck(sf001), store.STORE_COMPACTION_ROWS_SQL)
+    files = out.select("files_before", "files_after", "batches_before").collect()
+    assert all(r.files_after >= 1 for r in files)
+    assert sum(r.files_after for r in files) <= sum(r.files_before for r in files)
+
+
+def test_granule_coverage_hand_case(spark):
+    regions = spark.createDataFrame([("west", -10.0, 0.0, 0.0, 10.0), ("east", 0.0, 0.0, 10.0, 10.0),
+                                     ("far", 50.0, 50.0, 60.0, 60.0)],
+                                    "region string, r_min_lon double, r_min_lat double, r_max_lon double, r_max_lat double")
+    # Made-up catalogue: g1 straddles both regions, g2 is listed twice, g3 was never tried.
+    granules = spark.createDataFrame([("g1", -1.0, 1.0, 1.0, 2.0), ("g2", 2.0, 2.0, 3.0, 3.0),
+                                      ("g2", 2.5, 1.5, 4.0, 3.0), ("g3", -5.0, 5.0, -4.0, 6.0),
+                                      ("g4", None, None, None, None)],
+                                     "granule_id string, min_lon double, min_lat double, max_lon double, max_lat double")
+    state = spark.createDataFrame([("g1", "processed", 10), ("g2", "failed", None), ("gx", "processed", 99)],
+                                  "granule_id string, state string, valid_shots bigint")
+    rows = {r.region: r for r in I.granule_coverage(granules, state, regions).collect()}
+    assert (rows["west"].catalogued, rows["west"].processed, rows["west"].never_tried) == (2, 1, 1)
+    assert rows["west"].valid_shots == 10 and rows["west"].processed_pct == 50.0
+    assert (rows["east"].catalogued, rows["east"].processed, rows["east"].failed) == (2, 1, 1)
+    assert (rows["east"].min_lon, rows["east"].min_lat, rows["east"].max_lon) == (-1.0, 1.0, 4.0)
+    assert rows["far"].catalogued == 0 and rows["far"].processed_pct is None
