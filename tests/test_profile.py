@@ -68,3 +68,14 @@ def test_point_density_matches_brute_force(spark, sf0001):
         np.testing.assert_allclose(have, want, rtol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_exact_percentiles_narrow_large_brackets(spark, monkeypatch):
+    # A tiny gather limit forces every bracket to be narrowed again before it is gathered.
+    monkeypatch.setattr(P, "GATHER_LIMIT", 20)
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.normal(20, 8, 4000), np.full(300, 12.5), rng.uniform(0, 1, 50)])
+    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    got = P.exact_percentiles(df, "v", probs, accuracy=100)
+    np.testing.assert_allclose(got, np.percentile(vals, [p * 100 for p in probs]), rtol=1e-12)
