@@ -35,6 +35,9 @@ HEIGHT_RANGE = (0.0, 100.0)
 MIN_TRAINING_SHOTS = 50
 # Upper bound on Spark jobs submitted at once by concurrent fits.
 MAX_CONCURRENT_FITS = 16
+# Training rows per task of a fit: tree statistics are aggregated per partition each level,
+# so an area's rows are spread over about n / 2000 tasks (at most the default parallelism).
+FIT_ROWS_PER_TASK = 2000
 
 
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:
@@ -58,9 +61,17 @@ def estimator_for(algorithm: str):
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
-def fit(train: DataFrame, estimator=None, features: list[str] = FEATURES) -> PipelineModel:
-    """Fit assembler plus estimator on rows whose features are all valid."""
-    return Pipeline(stages=[assembler(features), estimator or forest()]).fit(train.where(features_valid(features)))
+def fit(train: DataFrame, estimator=None, features: list[str] = FEATURES, n_rows: int | None = None) -> PipelineModel:
+    """Fit assembler plus estimator on rows whose features are all valid.
+
+    With ``n_rows`` (the rows of ``train``, when known) the rows are first spread over
+    tasks of about ``FIT_ROWS_PER_TASK`` rows each.
+    """
+    rows = train.where(features_valid(features))
+    if n_rows:
+        cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(min(cap, max(1, -(-n_rows // FIT_ROWS_PER_TASK))))
+    return Pipeline(stages=[assembler(features), estimator or forest()]).fit(rows)
 
 
 def predict(model: PipelineModel, df: DataFrame, out: str = "predicted") -> DataFrame:
@@ -78,16 +89,32 @@ def clip_height(c: Column) -> Column:
     return clip(c, *HEIGHT_RANGE)
 
 
+def area_counts(df: DataFrame, min_rows: int = 0) -> dict[int, int]:
+    """Rows per study area with at least ``min_rows`` rows (a small driver-side map)."""
+    counts = df.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    return {r.aoi_id: r.n for r in sorted(counts.collect())}
+
+
 def area_ids(df: DataFrame, min_rows: int = 0) -> list[int]:
     """Study areas with at least ``min_rows`` rows (a small driver-side list)."""
-    counts = df.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    return sorted(r.aoi_id for r in counts.collect())
+    return sorted(area_counts(df, min_rows))
+
+
+def _local_heap_slots(spark) -> int:
+    """In local mode every fit shares one JVM heap: allow one concurrent fit per GiB."""
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return MAX_CONCURRENT_FITS
+    heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, int(heap // (1 << 30)))
 
 
 def run_concurrently(spark, fn, items: list) -> list:
     """``[fn(item) for item in items]`` with the calls made from a thread pool, so their
-    Spark jobs run side by side. The pool is sized by the session's default parallelism."""
-    workers = min(len(items), MAX_CONCURRENT_FITS, max(2, spark.sparkContext.defaultParallelism))
+    Spark jobs run side by side. The pool is sized by the session's default parallelism
+    (and, in local mode, by the heap every fit shares)."""
+    workers = min(len(items), MAX_CONCURRENT_FITS, max(2, spark.sparkContext.defaultParallelism),
+                  _local_heap_slots(spark))
     if workers <= 1:
         return [fn(i) for i in items]
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -96,8 +123,10 @@ def run_concurrently(spark, fn, items: list) -> list:
 
 def fit_per_area(df: DataFrame, estimator_fn, min_rows: int = MIN_TRAINING_SHOTS) -> dict[int, PipelineModel]:
     """One model per area with enough rows, fitted concurrently."""
-    ids = area_ids(df, min_rows)
-    models = run_concurrently(df.sparkSession, lambda a: fit(df.where(F.col("aoi_id") == a), estimator_fn()), ids)
+    counts = area_counts(df, min_rows)
+    ids = sorted(counts)
+    models = run_concurrently(
+        df.sparkSession, lambda a: fit(df.where(F.col("aoi_id") == a), estimator_fn(), n_rows=counts[a]), ids)
     return dict(zip(ids, models))
 
 

@@ -273,13 +273,15 @@ def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFra
     ids = MO.area_ids(rows, MO.MIN_TRAINING_SHOTS)
     if not ids:
         return None
-    pairs = sorted((r[0], r[1]) for r in rows.where(F.col("aoi_id").isin(ids))
-                   .select("aoi_id", fold_col).distinct().collect())
+    sizes = {(r[0], r[1]): r[2] for r in rows.where(F.col("aoi_id").isin(ids))
+             .groupBy("aoi_id", fold_col).agg(F.count(F.lit(1))).collect()}
+    totals = {a: sum(n for (b, _), n in sizes.items() if b == a) for a in ids}
+    pairs = sorted(sizes)
 
     def held_out(pair):
         a, k = pair
         area = rows.where(F.col("aoi_id") == a)
-        model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params))
+        model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params), n_rows=totals[a] - sizes[pair])
         return MO.predict(model, area.where(F.col(fold_col) == k))
 
     parts = MO.run_concurrently(rows.sparkSession, held_out, pairs)
@@ -421,11 +423,12 @@ def height_map_job(spark: SparkSession, root: str, out_dir: str | None = None) -
         rows.append((r.aoi_id, status, r.algorithm, r.n_shots))
     summary = spark.createDataFrame(rows, "aoi_id bigint, status string, algorithm string, n_shots bigint")
     ok = [(r[0], r[2]) for r in rows if r[1] == "ok"]
+    clean = {r.aoi_id: int(r.n_clean * 0.8) for r in info}
 
     def map_area(item):
         a, algo = item
         area = FE.with_split(w.features.where(F.col("aoi_id") == a))
-        model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(algo))
+        model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(algo), n_rows=clean[a])
         metric = MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"])
         model.write().overwrite().save(f"{out_dir}/models/aoi_id={a}")
         hmap = height_map(w, {a: model})
