@@ -74,11 +74,16 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+def cut_lineage(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return the
+    frame read back from it.
 
     Used after expensive stages that feed several consumers (composites, feature tables),
-    so executor loss replays from the checkpoint instead of from the raw tables.
+    so executor loss replays from the written table instead of from the raw tables. One
+    write job computes the stage once (a reliable RDD checkpoint would compute it twice),
+    and readers of the table get column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, f"stages/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
