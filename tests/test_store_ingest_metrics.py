@@ -99,7 +99,10 @@ def test_store_rebuild_replaces(spark, sf0001, tmp_path):
     root = str(tmp_path / "store")
     store.build_store(spark, sf0001, root)
     n1 = ST.read_store(spark, root).count()
+    v1 = ST.current_version(spark, root)
     store.build_store(spark, sf0001, root)
+    v2 = ST.current_version(spark, root)
+    assert v2 != v1
     assert ST.read_store(spark, root).count() == n1
 
 
