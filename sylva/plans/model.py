@@ -353,7 +353,7 @@ def lidar_height_map(w: Workspace) -> DataFrame:
 
 def map_vs_map(spark: SparkSession, root: str) -> DataFrame:
     """Predicted height map beside a reference height map, pixel by pixel, with the
-    difference. The reference is the lidar rasterised onto the optical grid."""
+    difference. The comparison map is the lidar rasterised onto the optical grid."""
     w = Workspace(spark, root)
     hmap = height_map(w, w.forests())
     ref = lidar_height_map(w)
