@@ -61,7 +61,8 @@ class Workspace:
                                 R.grids_of(self.grids, "radar"), ["vv", "vh"])
         terrain = R.terrain_fill(self.grids, RP.dem_terrain(self.spark, self.root), self.centres)
         cover = R.warp_nearest(self.grids, self.t.cover_pixels, self.centres)
-        return cut_lineage(FE.layer_stack(self.grids, self.composite, radar, terrain, cover, self.centres))
+        return cut_lineage(FE.layer_stack(self.grids, self.composite, radar, terrain, cover, self.centres),
+                           "layer_stack", ["aoi_id"])
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -69,7 +70,8 @@ class Workspace:
 
     @cached_property
     def features(self) -> DataFrame:
-        return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.stack, self.t.cover_pixels))
+        return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.stack, self.t.cover_pixels),
+                           "feature_table", ["aoi_id"])
 
     def forests(self, rows: DataFrame | None = None, params: dict | None = None) -> dict[int, PipelineModel]:
         if rows is None and params is None:

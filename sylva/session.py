@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job expects: adaptive execution (coalescing and skew-join splitting),
 # UTC wall clock, and Arrow for the few pandas hand-offs.
@@ -74,16 +75,19 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
-def cut_lineage(df, name: str = "stage"):
+def cut_lineage(df, name: str = "stage", partition_by: list[str] | None = None):
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return the
-    frame read back from it.
+    frame read back from it, with the same columns and types.
 
     Used after expensive stages that feed several consumers (composites, feature tables),
     so executor loss replays from the written table instead of from the raw tables. One
     write job computes the stage once (a reliable RDD checkpoint would compute it twice),
-    and readers of the table get column pruning and filter pushdown.
+    and readers of the table get column pruning and filter pushdown. With ``partition_by``
+    the table is written in folders per key, so a reader of one key prunes the rest.
     """
     spark = df.sparkSession
     path = run_folder(spark, f"stages/{name}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
