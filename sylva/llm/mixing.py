@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sylva.session import cut_lineage
 from sylva.sources.tables import load
 
-WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE_PERCENT = 150
 MOST_REPEATS = 2
@@ -19,7 +18,7 @@ def word_count(text: Column) -> Column:
     """Words parted by spaces, tabs and line ends; a null text has none."""
     spaces = " \t\n\v\f\r"
     marked = F.translate(text, spaces, " " * len(spaces))
-    return F.coalesce(F.size(F.array_remove(F.split(marked, " +"), "")), F.lit(0)).cast("long")
+    return F.coalesce(F.size(F.array_remove(F.split(marked, " "), "")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, percent: int = SHARE_PERCENT) -> DataFrame:
