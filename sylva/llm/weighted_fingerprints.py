@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sylva.sources.tables import load
 
 SLOTS = 32
+BUCKET_CHARS = 2_000_000
 
 
 def word_pairs(text: Column) -> Column:
@@ -17,13 +18,13 @@ def word_pairs(text: Column) -> Column:
     return F.when(F.size(words) == 0, F.array(F.lit(0).cast("long"))).otherwise(F.slice(pairs, F.lit(1), F.size(words)))
 
 
-def _sample(slot: int, weights: list[Column]) -> list[Column]:
+def _sample(slot: int, log_weights: list[Column]) -> list[Column]:
     """One slot's bid of a term for each weight; the smallest bid over a document's terms wins the slot.
 
     The term draws r and c from Gamma(2, 1) and b from 0 to 1. With level t = floor(ln w / r + b), its bid is
     ln c - r (t - b + 1). Equal terms with equal levels draw equal bids in all documents, and a term wins
     with a chance in proportion to its weight. The bid fills the upper half of a long, the identity
-    of term and level the lower half, so a plain minimum finds the winner.
+    of term and level the lower half, so a plain minimum finds the winner. No weight, no bid.
     """
     first = F.xxhash64("term", F.lit(slot))
     second = F.xxhash64(first)
@@ -32,10 +33,10 @@ def _sample(slot: int, weights: list[Column]) -> list[Column]:
     ln_c = F.ln(-F.ln(part(second, 0, 24) * part(second, 24, 20)))
     b = part(second, 44, 20)
     bids = []
-    for weight in weights:
-        level = F.floor(F.ln(weight) / r + b)
+    for log_weight in log_weights:
+        level = F.floor(log_weight / r + b)
         bid = ((ln_c - r * (level - b + 1) + 100) * float(1 << 23)).cast("long")
-        bids.append(F.when(weight > 0, F.shiftleft(bid, 32) + (first + level * 0x9E3779B1).bitwiseAND(0xFFFFFFFF)))
+        bids.append(F.shiftleft(bid, 32) + (first + level * 0x9E3779B1).bitwiseAND(0xFFFFFFFF))
     return bids
 
 
@@ -48,7 +49,8 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: list[str], slots: i
     """
     each = F.explode(F.array(*(F.struct(F.lit(i).alias("text_no"), word_pairs(F.coalesce(c, F.lit(""))).alias("terms")) for i, c in enumerate(columns))))
     terms = texts.select(*keys, each.alias("t")).select(*keys, "t.text_no", F.explode("t.terms").alias("term"))
-    counts = [F.sum((F.col("text_no") == i).cast("int")).cast("double").alias(f"weight_{i}") for i in range(len(columns))]
+    # The logarithm of no occurrences is null.
+    counts = [F.ln(F.sum((F.col("text_no") == i).cast("int"))).alias(f"weight_{i}") for i in range(len(columns))]
     weighted = terms.groupBy(*keys, "term").agg(*counts)
     weights = [F.col(f"weight_{i}") for i in range(len(columns))]
     bids = [F.min(bid).alias(f"bid_{i}_{slot}") for slot in range(slots) for i, bid in enumerate(_sample(slot, weights))]
@@ -66,14 +68,21 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
-def with_next(docs: DataFrame, buckets: int) -> DataFrame:
+def with_next(docs: DataFrame, bucket_chars: int = BUCKET_CHARS) -> DataFrame:
     """Put each document beside the one that follows by descending doc_id; the first follows the last.
 
-    Documents are bucketed by ranges of doc_id. Each bucket also gets a copy of the document that follows its
-    last one (column is_guest), so neighbours are found within buckets. Adds bucket, is_guest and next_text.
+    Documents are bucketed by ranges of doc_id that hold about ``bucket_chars`` of text. Each bucket also gets a
+    copy of the document that follows its last one (column is_guest), so neighbours are found within
+    buckets. Adds bucket, is_guest and next_text, partitioned by bucket.
     """
-    bounds = docs.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets)] or [0.5], 100 * buckets)).first()[0] or []
-    bucket = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast("array<bigint>"), lambda b: b < F.col("doc_id")))
+    buckets = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_chars
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets)] or [0.5], max(10_000, 10 * buckets))).first()[0]
+    bounds = sorted(set(bounds or []))
+    # Two short searches instead of a long one: first among every step-th bound, then among those up to the next.
+    step = int(len(bounds) ** 0.5) + 1
+    below = lambda a: F.size(F.filter(a, lambda b: b < F.col("doc_id")))
+    coarse = F.greatest(below(F.array(*map(F.lit, bounds[::step])).cast("array<bigint>")) - 1, F.lit(0)) * step
+    bucket = coarse + below(F.slice(F.array(*map(F.lit, bounds)).cast("array<bigint>"), coarse + 1, F.lit(step)))
     placed = docs.select("doc_id", "text", bucket.alias("bucket"))
     heads = placed.groupBy("bucket").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("bucket")
@@ -81,13 +90,14 @@ def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     guests = heads.withColumn("to", F.coalesce(F.lead("bucket").over(order), F.first("bucket").over(everything))).select("doc_id", F.col("to").alias("bucket"))
     guests = docs.select("doc_id", "text").join(F.broadcast(guests), "doc_id").withColumn("is_guest", F.lit(True))
     in_bucket = Window.partitionBy("bucket").orderBy("is_guest", F.desc("doc_id"))
-    return placed.withColumn("is_guest", F.lit(False)).unionByName(guests).withColumn("next_text", F.lead("text").over(in_bucket))
+    beside = placed.withColumn("is_guest", F.lit(False)).unionByName(guests).repartition(buckets, "bucket")
+    return beside.withColumn("next_text", F.lead("text").over(in_bucket))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and a version of it whose second half comes from the next document."""
     docs = load(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    beside = with_next(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    beside = with_next(docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     texts = beside.select("bucket", "is_guest", "doc_id", "text", edited.alias("edited"))
