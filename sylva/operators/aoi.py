@@ -37,7 +37,7 @@ BOX = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 def parse_bbox(bbox: Column) -> dict[str, Column]:
     """Bounds of a bbox string, NULL unless it is exactly four numbers."""
-    parts = F.transform(F.split(bbox, ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(bbox, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     ok = (F.size(parts) == 4) & F.forall(parts, lambda p: p.rlike(NUMBER_PATTERN))
     ok = F.coalesce(ok, F.lit(False))
     out = {"bbox_ok": ok}
@@ -110,13 +110,12 @@ def valid_boxes(requests: DataFrame) -> DataFrame:
 
 
 def windowed_boxes(requests: DataFrame, start: str, end: str) -> DataFrame:
-    """Valid boxes with a parsed date window; unparsable dates or start after end drop out."""
+    """Valid boxes with a parsed date window; unparsable dates drop out, and a start after its end matches nothing."""
     df = with_bounds(requests).where("bbox_valid")
     s = F.when(F.col(start).isNull(), F.to_date(F.lit(DEFAULT_START))).otherwise(parse_date(F.col(start)))
     e = F.when(F.col(end).isNull(), F.to_date(F.lit(DEFAULT_END))).otherwise(parse_date(F.col(end)))
     df = df.select("*", s.alias("win_start"), e.alias("win_end"))
-    return df.where(F.col("win_start").isNotNull() & F.col("win_end").isNotNull()
-                    & (F.col("win_start") <= F.col("win_end")))
+    return df.where(F.col("win_start").isNotNull() & F.col("win_end").isNotNull())
 
 
 def raster_boxes(requests: DataFrame, grids: DataFrame) -> DataFrame:

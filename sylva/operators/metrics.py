@@ -70,6 +70,24 @@ def metric_grades(preds: DataFrame) -> DataFrame:
                     _grade(F.col("rmse"), RMSE_GRADES, "high").alias("rmse_grade"))
 
 
+def residual_histogram(predictions: DataFrame, n_bins: int = 50) -> DataFrame:
+    """Residuals of each model in ``n_bins`` equal bins from its smallest to its largest, empty ones included.
+
+    Rows are counted by exact residual first, so a model's rows are never gathered under its name.
+    """
+    residual = F.nanvl(F.col("predicted") - F.col("observed"), F.lit(None).cast("double"))
+    counts = predictions.select("model_name", residual.alias("residual")).where("residual is not null").groupBy("model_name", "residual").count()
+    ends = counts.groupBy("model_name").agg(F.min("residual").alias("low"), F.max("residual").alias("high"))
+    wide = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
+    ends = ends.select("model_name", (F.col("low") - wide).alias("low"), (F.col("high") + wide).alias("high"))
+    place = F.least(F.floor(F.lit(n_bins) * (F.col("residual") - F.col("low")) / (F.col("high") - F.col("low"))), F.lit(n_bins - 1)).cast("int")
+    filled = counts.join(ends, "model_name").groupBy("model_name", place.alias("bin")).agg(F.sum("count").alias("count"))
+    border = lambda i: F.col("low") + i * (F.col("high") - F.col("low")) / n_bins
+    bins = ends.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
+    return bins.join(filled, ["model_name", "bin"], "left").select(
+        "model_name", "bin", border(F.col("bin")).alias("lo"), border(F.col("bin") + 1).alias("hi"), F.coalesce("count", F.lit(0)).alias("count"))
+
+
 def residuals(preds: DataFrame) -> DataFrame:
     """Per-row residual and absolute error."""
     e = F.col("predicted") - F.col("observed")

@@ -22,10 +22,9 @@ from sylva.functions.stats import finish_regression, regression_aggs
 from sylva.operators.features import FEATURES, features_valid
 
 # Forest: 100 trees, depth up to 20, at least 20 shots per leaf, every feature at each split.
-# 64 candidate thresholds per feature gave the same holdout accuracy as 128 in a third less
-# time; node ids are cached between levels because the trees are deep.
+# Node ids are cached between levels because the trees are deep.
 FOREST_PARAMS = dict(numTrees=100, maxDepth=20, minInstancesPerNode=20, featureSubsetStrategy="all",
-                     maxBins=64, cacheNodeIds=True, seed=42)
+                     maxBins=128, cacheNodeIds=True, seed=42)
 # Forest per spatial fold: 50 trees, depth up to 15.
 FOLD_FOREST_PARAMS = dict(FOREST_PARAMS, numTrees=50, maxDepth=15)
 # Boosting: 300 rounds at rate 0.1, at least 20 shots per leaf, shallow trees. Node ids are
@@ -123,9 +122,15 @@ def run_concurrently(spark, fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def fit_per_area(df: DataFrame, estimator_fn, min_rows: int = MIN_TRAINING_SHOTS) -> dict[int, PipelineModel]:
-    """One model per area with enough rows, fitted concurrently."""
-    counts = area_counts(df, min_rows)
+def large_areas(df: DataFrame, min_rows: int = MIN_TRAINING_SHOTS) -> DataFrame:
+    """The rows of study areas that have at least ``min_rows`` of them."""
+    counts = df.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n"))
+    return df.join(counts.where(F.col("n") >= min_rows), "aoi_id", "left_semi")
+
+
+def fit_per_area(df: DataFrame, estimator_fn) -> dict[int, PipelineModel]:
+    """One model per area, fitted concurrently."""
+    counts = area_counts(df)
     ids = sorted(counts)
     models = run_concurrently(
         df.sparkSession, lambda a: fit(df.where(F.col("aoi_id") == a), estimator_fn(), n_rows=counts[a]), ids)

@@ -130,9 +130,12 @@ def radar_scenes_used(radar_pixels: DataFrame, scenes: DataFrame, max_scenes: in
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_scenes).drop("_rtc")
 
 
-def radar_composite(radar_pixels: DataFrame, used: DataFrame, bounds: tuple[float, float] = RADAR_CLIP) -> DataFrame:
-    """Median VV and VH per pixel over the used scenes, clipped to ``bounds``."""
-    px = radar_pixels.join(used.select("grid_id", "scene_id"), ["grid_id", "scene_id"])
+def radar_composite(radar_pixels: DataFrame, used: DataFrame | None = None,
+                    bounds: tuple[float, float] = RADAR_CLIP) -> DataFrame:
+    """Median VV and VH per pixel over the used scenes (all of the grid's without a choice), clipped to ``bounds``."""
+    px = radar_pixels
+    if used is not None:
+        px = px.join(used.select("grid_id", "scene_id"), ["grid_id", "scene_id"])
     comp = px.groupBy(*PIXEL_KEY).agg(*[F.median(nan_to_null(b)).alias(b) for b in RADAR_BANDS])
     return comp.select(*PIXEL_KEY, *[clip(b, *bounds).alias(b) for b in RADAR_BANDS])
 
@@ -199,7 +202,6 @@ def mosaic(masked: DataFrame, grids: DataFrame) -> DataFrame:
         "grid_id", "aoi_id", "height", "width",
         F.round((F.col("c") - F.col("c0")) / F.col("a")).cast("int").alias("col_off"),
         F.round((F.col("f") - F.col("f0")) / F.col("e")).cast("int").alias("row_off"))
-    tiles = tiles
     values = (masked.where(F.col("elevation").isNotNull()).join(tiles, "grid_id")
               .select("aoi_id", (F.col("px_row") + F.col("row_off")).alias("px_row"),
                       (F.col("px_col") + F.col("col_off")).alias("px_col"), "grid_id", "elevation"))
@@ -248,9 +250,9 @@ def zoom(masked: DataFrame, grids: DataFrame, out_h: int | None = None, out_w: i
 def target_centres(grids: DataFrame, product: str = "optical") -> DataFrame:
     """Every pixel centre of the ``product`` grids: key, aoi, CRS and map coordinates."""
     g = grids_of(grids, product)
-    px = grid_pixels(g)
-    affine = g.select("grid_id", "aoi_id", "epsg", "a", "b", "c", "d", "e", "f")
-    return with_centres(px.join(affine, "grid_id")).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
+    # The grid's own columns ride along with its pixels, so no join with the pixel table is needed.
+    px = grid_pixels(g, keep=["aoi_id", "epsg", "a", "b", "c", "d", "e", "f"])
+    return with_centres(px).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
 
 
 def with_lonlat(centres: DataFrame) -> DataFrame:
@@ -473,14 +475,14 @@ def window_for_boxes(boxes: DataFrame, grids: DataFrame, steps: int = 8) -> Data
         F.min("px").alias("xmin"), F.max("px").alias("xmax"), F.min("py").alias("ymin"), F.max("py").alias("ymax"))
     col0 = F.floor((F.col("xmin") - F.col("g_c")) / F.col("g_a"))
     row0 = F.floor((F.col("ymax") - F.col("g_f")) / F.col("g_e"))
-    ncol = F.round((F.col("xmax") - F.col("xmin")) / F.col("g_a"))
-    nrow = F.round((F.col("ymax") - F.col("ymin")) / -F.col("g_e"))
+    col_end = F.ceil((F.col("xmax") - F.col("g_c")) / F.col("g_a"))
+    row_end = F.ceil((F.col("ymin") - F.col("g_f")) / F.col("g_e"))
     out = b.select("aoi_id", F.col("g_grid_id").alias("grid_id"), "xmin", "xmax", "ymin", "ymax",
                    F.col("g_a").alias("native_res"),
                    F.greatest(row0, F.lit(0)).cast("int").alias("row0"),
-                   F.least(row0 + nrow, F.col("g_height")).cast("int").alias("row_end"),
+                   F.least(row_end, F.col("g_height")).cast("int").alias("row_end"),
                    F.greatest(col0, F.lit(0)).cast("int").alias("col0"),
-                   F.least(col0 + ncol, F.col("g_width")).cast("int").alias("col_end"))
+                   F.least(col_end, F.col("g_width")).cast("int").alias("col_end"))
     out = out.where((F.col("row_end") > F.col("row0")) & (F.col("col_end") > F.col("col0")))
     return out.select("*", (F.col("row_end") - 1).alias("row1"), (F.col("col_end") - 1).alias("col1")).drop(
         "row_end", "col_end")

@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylva.functions.columns import nan_to_null
 from sylva.operators import aoi as A
 from sylva.operators import features as FE
 from sylva.operators import metrics as M
@@ -71,20 +72,20 @@ class Workspace:
     def features(self) -> DataFrame:
         return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.stack, self.t.cover_pixels))
 
-    def forests(self, rows: DataFrame | None = None, params: dict | None = None) -> dict[int, PipelineModel]:
-        if rows is None and params is None:
-            return self.full_forests
-        rows = self.features if rows is None else rows
-        return MO.fit_per_area(rows, lambda: MO.forest(params))
+    @cached_property
+    def training(self) -> DataFrame:
+        """Every good shot of each area with its features."""
+        return cut_lineage(FE.training_shots(self.shots, self.grids, self.stack, self.t.cover_pixels))
 
     @cached_property
-    def full_forests(self) -> dict[int, PipelineModel]:
-        """The mapping forest of each area, fitted once on all of its training rows."""
-        return MO.fit_per_area(self.features, MO.forest)
+    def forests(self) -> dict[int, PipelineModel]:
+        """The mapping forest of each area, fitted once on all of its shots."""
+        return MO.fit_per_area(self.training, MO.forest)
 
     @cached_property
     def split(self) -> DataFrame:
-        return FE.with_split(self.features)
+        """Training and test shots of the areas with enough shots to test a model."""
+        return FE.with_split(MO.large_areas(self.training))
 
     @cached_property
     def holdout_forests(self) -> dict[int, PipelineModel]:
@@ -185,11 +186,18 @@ def height_map(w: Workspace, models: dict[int, PipelineModel]) -> DataFrame:
     return scored.select(*R.PIXEL_KEY, "aoi_id", MO.clip_height(F.col("predicted")).alias("height"))
 
 
+def whole_height_map(w: Workspace) -> DataFrame:
+    """Height per optical pixel of every area; NULL all over an area without a shot to learn from."""
+    unmapped = w.stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
+        *R.PIXEL_KEY, "aoi_id", F.lit(None).cast("double").alias("height"))
+    return height_map(w, w.forests).unionByName(unmapped) if w.forests else unmapped
+
+
 def predict_map(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Height map of every optical pixel from a forest fitted on all of the area's shots,
     stored as tiled Parquet with its grid."""
     w = Workspace(spark, root)
-    hmap = height_map(w, w.forests())
+    hmap = whole_height_map(w)
     folder = folder or run_folder(spark, "height_map")
     R.write_raster(hmap, R.grids_of(w.grids, "optical"), folder)
     pixels, _ = R.read_raster(spark, folder)
@@ -200,7 +208,7 @@ def height_map_tiles_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per study area and 256-pixel tile of its height map: pixels, valid pixels, and mean
     and maximum height, the numbers behind a tiled map preview."""
     w = Workspace(spark, root)
-    tiles = R.tile_summary(height_map(w, w.forests()), "height", ["aoi_id"])
+    tiles = R.tile_summary(whole_height_map(w), "height", ["aoi_id"])
     return tiles.select("aoi_id", "grid_id", "tile_row", "tile_col", F.col("pixels").cast("bigint"),
                         F.col("valid_pixels").cast("bigint"), F.col("mean_height"), F.col("max_height"))
 
@@ -210,11 +218,12 @@ def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None
     w = Workspace(spark, root)
     model_dir = model_dir or run_folder(spark, "model_roundtrip")
     out = None
-    for a, m in w.forests().items():
+    enough = set(MO.area_counts(w.training, MO.MIN_TRAINING_SHOTS))
+    for a, m in ((a, m) for a, m in w.forests.items() if a in enough):
         path = f"{model_dir}/aoi_id={a}"
         m.write().overwrite().save(path)
         loaded = PipelineModel.load(path)
-        rows = w.features.where(F.col("aoi_id") == a)
+        rows = w.training.where(F.col("aoi_id") == a)
         before = MO.predict(m, rows, "predicted_before").select("aoi_id", "shot_id", "predicted_before")
         after = MO.predict(loaded, rows, "predicted_after").select("shot_id", "predicted_after")
         part = before.join(after, "shot_id")
@@ -228,8 +237,8 @@ def prediction_intervals(spark: SparkSession, root: str, p: float = 95.0) -> Dat
     """Mean and central ``p`` % interval of the forest's tree predictions per training shot."""
     w = Workspace(spark, root)
     out = None
-    for a, m in w.forests().items():
-        rows = w.features.where(F.col("aoi_id") == a)
+    for a, m in w.forests.items():
+        rows = w.training.where(F.col("aoi_id") == a)
         part = MO.member_array(m, rows).select("aoi_id", "shot_id", *MO.interval_columns("members", p))
         out = part if out is None else out.unionByName(part)
     if out is None:
@@ -242,7 +251,7 @@ def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -
     a four-band tiled map; pixels with an invalid feature are NULL."""
     w = Workspace(spark, root)
     out = None
-    for a, m in w.forests().items():
+    for a, m in w.forests.items():
         px = w.stack.where(F.col("aoi_id") == a)
         valid = FE.features_valid()
         filled = px.withColumn("_valid", valid)
@@ -254,9 +263,9 @@ def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -
             ("mean", MO.array_mean(arr)), ("std", MO.array_std_pop(arr)),
             ("p05", MO.sorted_percentile(arr, 5.0)), ("p95", MO.sorted_percentile(arr, 95.0)))])
         out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "grid_id string, px_row int, px_col int, mean double, std double, "
-                                         "p05 double, p95 double")
+    unmapped = w.stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
+        *R.PIXEL_KEY, *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "p05", "p95")])
+    out = unmapped if out is None else out.unionByName(unmapped)
     folder = folder or run_folder(spark, "uncertainty_map")
     R.write_raster(out, R.grids_of(w.grids, "optical"), folder)
     pixels, _ = R.read_raster(spark, folder)
@@ -265,18 +274,20 @@ def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -
 
 # ---------------------------------------------------------------- validation
 
-def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFrame:
+def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFrame | None:
     """Fit on all folds but one and score the held-out fold, for every area and fold.
 
     The (area, fold) pairs come from one small aggregate; their fits run concurrently.
     """
-    ids = MO.area_ids(rows, MO.MIN_TRAINING_SHOTS)
+    ids = MO.area_ids(rows)
     if not ids:
         return None
     sizes = {(r[0], r[1]): r[2] for r in rows.where(F.col("aoi_id").isin(ids))
              .groupBy("aoi_id", fold_col).agg(F.count(F.lit(1))).collect()}
     totals = {a: sum(n for (b, _), n in sizes.items() if b == a) for a in ids}
-    pairs = sorted(sizes)
+    pairs = sorted(p for p in sizes if sizes[p] < totals[p[0]])
+    if not pairs:
+        return None
 
     def held_out(pair):
         a, k = pair
@@ -298,7 +309,7 @@ def kfold_cv(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> Data
 
 def _kfold(w: Workspace, k: int = 5, seed: int = 42) -> DataFrame:
     spark = w.spark
-    rows = M.with_folds(w.features, k, seed)
+    rows = M.with_folds(MO.large_areas(w.training), k, seed)
     scored = _fold_scores(rows, "fold", None)
     if scored is None:
         return spark.createDataFrame([], "aoi_id bigint, fold int, n_test bigint, r2 double, rmse double, mae double")
@@ -309,7 +320,7 @@ def _kfold(w: Workspace, k: int = 5, seed: int = 42) -> DataFrame:
 def spatial_cv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Cross-validation by longitude strips (50 trees, depth 15) per area."""
     w = Workspace(spark, root)
-    rows = M.longitude_strips(w.features, k, ["aoi_id"])
+    rows = M.longitude_strips(w.training, k, ["aoi_id"])
     scored = _fold_scores(rows, "fold", MO.FOLD_FOREST_PARAMS)
     if scored is None:
         return spark.createDataFrame([], "aoi_id bigint, fold int, n_train bigint, n_test bigint, r2 double, rmse double")
@@ -321,7 +332,7 @@ def spatial_cv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def importance_rank(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of each area's forest, ranked, with a running total."""
-    return _ranked_importances(spark, Workspace(spark, root).forests())
+    return _ranked_importances(spark, Workspace(spark, root).forests)
 
 
 def _ranked_importances(spark: SparkSession, models: dict[int, PipelineModel]) -> DataFrame:
@@ -336,30 +347,31 @@ def _ranked_importances(spark: SparkSession, models: dict[int, PipelineModel]) -
 def map_vs_shots(spark: SparkSession, root: str) -> DataFrame:
     """Each area's predicted map checked against the good shots falling on it."""
     w = Workspace(spark, root)
-    hmap = height_map(w, w.forests())
+    hmap = whole_height_map(w)
     located = FE.optical_pixel_of(w.shots, w.grids).where("on_grid")
     j = located.join(hmap.select(*R.PIXEL_KEY, "height"), R.PIXEL_KEY).where(F.col("height").isNotNull())
     m = MO.holdout_metrics(j, ["aoi_id"], "rh98", "height")
     return m.select("aoi_id", "n", "r2", "rmse")
 
 
-def lidar_height_map(w: Workspace) -> DataFrame:
-    """Reference height map rasterised from the lidar: mean rh98 of the good shots in each
-    optical pixel."""
-    located = FE.optical_pixel_of(w.shots, w.grids).where("on_grid")
-    return located.groupBy(*R.PIXEL_KEY).agg(F.avg("rh98").alias("reference_height"),
-                                             F.count(F.lit(1)).alias("n_shots"))
+def map_vs_map(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted height map beside another producer's map of the same grid, pixel by pixel, with the difference."""
+    w = Workspace(spark, root)
+    other = w.t.second_map_pixels.select(*R.PIXEL_KEY, nan_to_null("height").alias("reference_height"))
+    return whole_height_map(w).join(other, R.PIXEL_KEY).select(
+        *R.PIXEL_KEY, "aoi_id", "height", "reference_height", (F.col("height") - F.col("reference_height")).alias("difference"))
 
 
-def map_vs_map(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted height map beside a reference height map, pixel by pixel, with the
-    difference. The comparison map is the lidar rasterised onto the optical grid."""
+def map_height_classes(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
+    """Mapped pixels, hectares and share of the map per height class of each study area."""
     w = Workspace(spark, root)
-    hmap = height_map(w, w.forests())
-    ref = lidar_height_map(w)
-    j = hmap.join(ref, R.PIXEL_KEY)
-    return j.select(*R.PIXEL_KEY, "aoi_id", "height", "reference_height", "n_shots",
-                    (F.col("height") - F.col("reference_height")).alias("difference"))
+    area = R.grids_of(w.grids, "optical").select("grid_id", F.abs(F.col("a") * F.col("e") / 10_000).alias("pixel_ha"))
+    lower = (F.floor(F.col("height") / width) * width).cast("int")
+    classes = whole_height_map(w).where("height is not null").groupBy("aoi_id", "grid_id", lower.alias("lower")).agg(F.count("*").alias("n"))
+    classes = classes.join(area, "grid_id").groupBy("aoi_id", "lower").agg(
+        F.sum("n").alias("pixels"), F.sum(F.col("n") * F.col("pixel_ha")).alias("area_ha"))
+    share = F.col("pixels") / F.sum("pixels").over(Window.partitionBy("aoi_id"))
+    return classes.select("aoi_id", "lower", (F.col("lower") + width).alias("upper"), "pixels", "area_ha", share.alias("share"))
 
 
 def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
@@ -369,7 +381,7 @@ def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
     diagonal pixel count with square pixels.
     """
     w = Workspace(spark, root)
-    hmap = height_map(w, w.forests())
+    hmap = whole_height_map(w)
     optical = R.grids_of(w.grids, "optical")
     centres = R.with_lonlat(R.target_centres(w.grids)).select("grid_id", "aoi_id", "lon", "lat")
     ext = centres.groupBy("grid_id", "aoi_id").agg(F.min("lon").alias("w"), F.max("lon").alias("e_"),
@@ -509,9 +521,9 @@ def run_metadata(spark: SparkSession, root: str) -> DataFrame:
                                           F.max("rh98").alias("max_rh98"))
     funnel = FE.clean_funnel(w.cleaned)
     scores = _holdout(w, MO.forest)
-    top = _ranked_importances(spark, w.forests()).where(F.col("rank") <= 5).groupBy("aoi_id").agg(
+    top = _ranked_importances(spark, w.forests).where(F.col("rank") <= 5).groupBy("aoi_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))).alias("top_features"))
-    hmap = height_map(w, w.forests())
+    hmap = whole_height_map(w)
     mstats = hmap.groupBy("aoi_id").agg(
         F.count("height").alias("valid_pixels"), F.count_if(F.col("height").isNull()).alias("missing_pixels"),
         F.avg("height").alias("mean"), F.median("height").alias("median"), F.stddev_pop("height").alias("std"),
