@@ -7,18 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sylva.sources.tables import load
 
 SLOTS = 32
+# Slots drawn in one row. More would make generated code too large to be compiled, fewer make more rows.
+SLOTS_A_ROW = 4
 BUCKET_CHARS = 2_000_000
 
 
 def word_pairs(text: Column) -> Column:
-    """Hashes of each word with the one before it; one mark of its own for a text without words."""
+    """Each word with the one before it; one pair without words for a text that has none."""
     spaces = " \t\n\v\f\r"
     words = F.array_remove(F.split(F.translate(text, spaces, " " * len(spaces)), " "), "")
-    pairs = F.zip_with(F.concat(F.array(F.lit("")), words), words, lambda a, b: F.xxhash64(a, b))
-    return F.when(F.size(words) == 0, F.array(F.lit(0).cast("long"))).otherwise(F.slice(pairs, F.lit(1), F.size(words)))
+    # The last row of the zipped arrays has no second word and is cut.
+    pairs = F.slice(F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word")), F.lit(1), F.greatest(F.size(words), F.lit(1)))
+    return pairs.cast("array<struct<before:string,word:string>>")
 
 
-def _sample(slot: int, log_weights: list[Column]) -> list[Column]:
+def _sample(slot: Column, log_weights: list[Column]) -> list[Column]:
     """One slot's bid of a term for each weight; the smallest bid over a document's terms wins the slot.
 
     The term draws r and c from Gamma(2, 1) and b from 0 to 1. With level t = floor(ln w / r + b), its bid is
@@ -26,7 +29,7 @@ def _sample(slot: int, log_weights: list[Column]) -> list[Column]:
     with a chance in proportion to its weight. The bid fills the upper half of a long, the identity
     of term and level the lower half, so a plain minimum finds the winner. No weight, no bid.
     """
-    first = F.xxhash64("term", F.lit(slot))
+    first = F.xxhash64("term", slot)
     second = F.xxhash64(first)
     part = lambda h, shift, bits: (F.shiftrightunsigned(h, shift).bitwiseAND((1 << bits) - 1) + F.lit(0.5)) / F.lit(float(1 << bits))
     r = -F.ln(part(first, 0, 32) * part(first, 32, 32))
@@ -47,15 +50,19 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: list[str], slots: i
     texts' counted word pairs. Null and empty texts have the fingerprint of no words. Texts of one
     row share their terms' draws. If the rows are partitioned by some of the keys, nothing is shuffled.
     """
-    each = F.explode(F.array(*(F.struct(F.lit(i).alias("text_no"), word_pairs(F.coalesce(c, F.lit(""))).alias("terms")) for i, c in enumerate(columns))))
-    terms = texts.select(*keys, each.alias("t")).select(*keys, "t.text_no", F.explode("t.terms").alias("term"))
+    each = F.explode(F.array(*(F.struct(F.lit(i).alias("text_no"), word_pairs(F.coalesce(c, F.lit(""))).alias("pairs")) for i, c in enumerate(columns))))
+    pairs = texts.select(*keys, each.alias("t")).select(*keys, "t.text_no", F.explode("t.pairs").alias("pair"))
+    terms = pairs.select(*keys, "text_no", F.xxhash64("pair.before", "pair.word").alias("term"))
     # The logarithm of no occurrences is null.
     counts = [F.ln(F.sum((F.col("text_no") == i).cast("int"))).alias(f"weight_{i}") for i in range(len(columns))]
     weighted = terms.groupBy(*keys, "term").agg(*counts)
     weights = [F.col(f"weight_{i}") for i in range(len(columns))]
-    bids = [F.min(bid).alias(f"bid_{i}_{slot}") for slot in range(slots) for i, bid in enumerate(_sample(slot, weights))]
-    won = weighted.groupBy(*keys).agg(*bids)
-    return won.select(*keys, *(F.array(*(F.col(f"bid_{i}_{s}").bitwiseAND(0xFFFFFFFF) for s in range(slots))).alias(c) for i, c in enumerate(columns)))
+    drawn = weighted.withColumn("first_slot", F.explode(F.array(*map(F.lit, range(0, slots, SLOTS_A_ROW)))))
+    bids = [F.min(bid).alias(f"bid_{i}_{n}") for n in range(SLOTS_A_ROW) for i, bid in enumerate(_sample(F.col("first_slot") + n, weights))]
+    won = drawn.groupBy(*keys, "first_slot").agg(*bids)
+    identities = lambda i: F.array(*(F.col(f"bid_{i}_{n}").bitwiseAND(0xFFFFFFFF) for n in range(SLOTS_A_ROW)))
+    parts = won.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("first_slot", *(identities(i).alias(f"part_{i}") for i in range(len(columns)))))).alias("parts"))
+    return parts.select(*keys, *(F.slice(F.flatten(F.col("parts")[f"part_{i}"]), 1, slots).alias(c) for i, c in enumerate(columns)))
 
 
 def likeness(a: Column, b: Column) -> Column:
