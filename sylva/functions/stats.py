@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.columns import col
+from sylva.session import cut_lineage
 
 
 def regression_aggs(observed: str = "observed", predicted: str = "predicted") -> list[Column]:
@@ -79,15 +80,15 @@ def histogram(long_df: DataFrame, keys: list[str], value: str, n_bins: int,
               last_closed: bool = True, widen: bool = True) -> DataFrame:
     """Equal-width histogram of ``value`` per group, every bin kept (count 0 when empty).
 
-    The per-group bounds are a small aggregate joined back to the values (broadcast by
-    adaptive execution when small); the counts are a partial aggregate, and the bin spine
-    comes from the bounds table.
+    The per-group bounds are written as a table first. The planner then knows their size and
+    broadcasts them if they are small, so the values are not shuffled on their few keys. The
+    counts are a partial aggregate, and the bin spine comes from the bounds table.
     """
     bounds = long_df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     if widen:
         lo, hi = widened_bounds(F.col("_lo"), F.col("_hi"))
         bounds = bounds.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-    bounds = bounds.where(F.col("_lo").isNotNull())
+    bounds = cut_lineage(bounds.where(F.col("_lo").isNotNull()), "bounds")
     b = bin_index(F.col(value), F.col("_lo"), F.col("_hi"), n_bins, last_closed)
     counts = (long_df.join(bounds, keys)
               .select(*keys, b.alias("bin")).where(F.col("bin").isNotNull())

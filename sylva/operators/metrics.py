@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions import draws
 from sylva.functions.stats import bin_index, edge, finish_regression, regression_aggs, widened_bounds
+from sylva.session import cut_lineage
 
 # Observed-height classes, metres: (name, lower inclusive, upper exclusive).
 HEIGHT_CLASSES = [("0-5", 0.0, 5.0), ("5-10", 5.0, 10.0), ("10-20", 10.0, 20.0), ("20-50", 20.0, 50.0)]
@@ -139,7 +140,8 @@ def calibration_line(preds: DataFrame) -> DataFrame:
 
 
 def _bounds(df: DataFrame, value: str = "observed") -> DataFrame:
-    return df.groupBy("model_name").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    """Range of ``value`` per model, written as a table so that the planner knows its size."""
+    return cut_lineage(df.groupBy("model_name").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")), "bounds")
 
 
 def binned_predictions(preds: DataFrame, n_bins: int = 10) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sylva.functions.columns import clip, nan_to_null
 from sylva.functions.geo import grid_to_lonlat, to_grid_crs
 from sylva.operators.catalog import OPTICAL_ASSETS, RADAR_GRD, RADAR_RTC, has_all
+from sylva.session import cut_lineage
 from sylva.sources.tables import OPTICAL_BANDS, RADAR_BANDS
 
 TILE = 256
@@ -374,11 +375,14 @@ def terrain_fill(grids: DataFrame, dem_terrain: DataFrame, centres: DataFrame |
 
 def color_stretch(composite: DataFrame) -> DataFrame:
     """Gamma-stretched true colour (B04, B03, B02) with per-grid min and max, and clipped
-    false colour (B08, B04, B03) scaled by 0.5."""
+    false colour (B08, B04, B03) scaled by 0.5.
+
+    The composite is computed once, and its few bounds are written so that the planner knows their size."""
     true_bands = {"red": "b04", "green": "b03", "blue": "b02"}
+    composite = cut_lineage(composite, "composite")
     bounds = composite.groupBy("grid_id").agg(*[F.min(b).alias("_lo_" + b) for b in true_bands.values()],
                                               *[F.max(b).alias("_hi_" + b) for b in true_bands.values()])
-    df = composite.join(bounds, "grid_id")
+    df = composite.join(cut_lineage(bounds, "bounds"), "grid_id")
 
     def stretch(b):
         lo, hi = F.col("_lo_" + b), F.col("_hi_" + b)

@@ -3,7 +3,7 @@
 Decoded beam groups land as Parquet files in a landing folder. A Structured Streaming query
 reads them with a declared schema, a few files per micro-batch, and ``foreachBatch``:
 
-- skips granules that already have a successful attempt in the ledger,
+- skips granules that already have a successful attempt in the ledger, or that an earlier batch took in,
 - flattens beam groups to shots and quarantines malformed groups with a reason,
 - keeps shots of the strict quality preset, one row per shot id,
 - writes them into the store partitioned by (lat_cell, lon_cell, batch_id),
@@ -39,6 +39,10 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
     """Ingest one micro-batch of decoded beam groups; safe to run again for the same id."""
     if done_granules is not None:
         batch = batch.join(done_granules.select("granule_id").distinct(), "granule_id", "left_anti")
+    if ST.path_exists(batch.sparkSession, ledger_dir):
+        # Only batches before this one count, so this one can be replayed.
+        earlier = batch.sparkSession.read.schema("granule_id string, batch_id int").parquet(ledger_dir).where(F.col("batch_id") < int(batch_id))
+        batch = batch.join(earlier.select("granule_id").distinct(), "granule_id", "left_anti")
     batch = batch.persist()
     shots, rejects = S.flatten_granules(batch)
     kept = S.distinct_shots(shots.where(S.strict_quality()))
