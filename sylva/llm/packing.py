@@ -18,6 +18,8 @@ from sylva.sources.tables import load
 WINDOW = 2048
 END_OF_TEXT = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The vocabulary's one special token; where a text spells it out, it is this single id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # The split pattern that belongs to the vocabulary's rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SOLVER_ROUNDS = 300
@@ -27,7 +29,7 @@ SOLVER_ROUNDS = 300
 def _tokenizer(rank_file: str) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def cut_pieces(docs: DataFrame, rank_file: str, window: int = WINDOW) -> DataFrame:
@@ -38,13 +40,13 @@ def cut_pieces(docs: DataFrame, rank_file: str, window: int = WINDOW) -> DataFra
     A null text counts as empty and gives one piece, the end-of-text id. Repeated rows are kept.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(rank_file).encode_ordinary
+        tokenizer = _tokenizer(rank_file)
         seen = np.zeros(window + 1, np.int64)
         for batch in batches:
             for first in range(0, len(batch), 64):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].slice(first, 64).to_pylist(), batch["text"].slice(first, 64).to_pylist()):
-                    ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
+                    ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start:start + window]
                         rows.append((doc_id, len(ids), start, len(piece), piece.tobytes(), int(seen[len(piece)])))

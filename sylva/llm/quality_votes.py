@@ -82,8 +82,10 @@ def fit_votes(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Votes:
     Rows without text or with a label other than 0 and 1 are not learned from. Without any rows,
     every text but the empty one scores 0.5.
     """
-    usable = labelled.where("label in (0, 1) and length(text) > 0").select("text", "label", F.xxhash64("doc_id").alias("draw"), "doc_id")
-    sample = usable.orderBy("draw", "doc_id").limit(rows).select("text", F.col("label").cast("int"))
+    usable = labelled.where("label in (0, 1) and length(text) > 0")
+    # Only ids are ranked; texts are read again where they lie, so none of them moves.
+    drawn = usable.select("doc_id", F.xxhash64("doc_id").alias("draw")).distinct().orderBy("draw", "doc_id").limit(rows)
+    sample = usable.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi").select("text", F.col("label").cast("int"))
     found = sample.mapInArrow(_labelled_counts, "terms binary, label int").toArrow()
     terms = np.frombuffer(b"".join(x.as_py() for x in found["terms"]), np.float32).reshape(-1, TERMS)
     if not len(terms):

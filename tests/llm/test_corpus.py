@@ -22,7 +22,6 @@ ODD = [(1, None, None, "clash", "clash"), (2, "", "a", "clash", "clash"), (3, "w
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack(spark.createDataFrame(ODD, SCHEMA), vocabulary_file()).collect()
     for doc_id, text, *_ in ODD:
         own = sorted((p.start, p.ids) for p in pieces if p.doc_id == doc_id)
