@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylva.functions.columns import col
+from sylva.functions.columns import col, nan_to_null
 from sylva.session import cut_lineage
 
 
@@ -101,6 +101,36 @@ def histogram(long_df: DataFrame, keys: list[str], value: str, n_bins: int,
                       F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+def percentiles(df: DataFrame, keys: list[str], value: str, wanted: dict[str, float]) -> DataFrame:
+    """Exact percentiles per group, with linear interpolation between neighbouring values.
+
+    ``wanted`` names each output column and its share (0 to 1). Missing values and NaN take no
+    part, and a group without others has no row. Distinct values are counted and dealt out in
+    order, so each finds its rank from the counts of the tasks before it. A group of any size
+    is thus spread over tasks, and no buffer or driver list holds its values.
+    """
+    values = df.select(*keys, nan_to_null(value).alias("_v")).where(F.col("_v").isNotNull())
+    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = cut_lineage(counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()), "ordered")
+    parts = ordered.groupBy(*keys, "_part").agg(F.sum("_n").alias("_in_part"))
+    group = Window.partitionBy(*keys)
+    parts = parts.select(*keys, "_part", F.sum("_in_part").over(group).alias("_total"),
+                         (F.sum("_in_part").over(group.orderBy("_part")) - F.col("_in_part")).alias("_before"))
+    in_part = Window.partitionBy(*keys, "_part").orderBy("_v")
+    after = F.col("_before") + F.sum("_n").over(in_part)
+    ranked = ordered.join(parts, [*keys, "_part"]).withColumn("_after", after)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_after")) & (rank >= F.col("_after") - F.col("_n")), F.col("_v")))
+
+    def interpolated(share: float) -> Column:
+        place = (F.col("_total") - 1) * F.lit(float(share))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return ranked.groupBy(*keys).agg(*[interpolated(share).alias(name) for name, share in wanted.items()])
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation that is NULL (not an error) for a constant column or < 2 rows."""
     sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)

@@ -137,13 +137,11 @@ def fit_per_area(df: DataFrame, estimator_fn) -> dict[int, PipelineModel]:
     return dict(zip(ids, models))
 
 
-def score_per_area(models: dict[int, PipelineModel], df: DataFrame, out: str = "predicted") -> DataFrame | None:
-    """Union of each area's rows scored by that area's model."""
+def score_per_area(models: dict[int, PipelineModel], df: DataFrame, out: str = "predicted") -> DataFrame:
+    """Union of each area's rows scored by that area's model; no rows without models."""
     parts = [predict(m, df.where(F.col("aoi_id") == a), out) for a, m in models.items()]
-    if not parts:
-        return None
-    result = parts[0]
-    for p in parts[1:]:
+    result = df.where(F.lit(False)).withColumn(out, F.lit(None).cast("double"))
+    for p in parts:
         result = result.unionByName(p)
     return result
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.columns import clip, nan_to_null
 from sylva.functions.geo import grid_to_lonlat, to_grid_crs
+from sylva.functions.stats import histogram, percentiles
 from sylva.operators.catalog import OPTICAL_ASSETS, RADAR_GRD, RADAR_RTC, has_all
 from sylva.session import cut_lineage
 from sylva.sources.tables import OPTICAL_BANDS, RADAR_BANDS
@@ -397,19 +398,26 @@ def color_stretch(composite: DataFrame) -> DataFrame:
 
 def raster_stats(masked: DataFrame, grids: DataFrame, value: str = "elevation") -> DataFrame:
     """Summary of each grid's valid pixels; pixels absent from the table count as missing."""
-    pct = F.percentile(F.col(value), F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.95)]))
     agg = masked.where(F.col(value).isNotNull()).groupBy("grid_id").agg(
-        F.avg(value).alias("mean"), F.median(value).alias("median"), F.stddev_pop(value).alias("std"),
-        F.min(value).alias("min"), F.max(value).alias("max"), pct.alias("_p"),
-        F.count(F.lit(1)).alias("valid"))
+        F.avg(value).alias("mean"), F.stddev_pop(value).alias("std"),
+        F.min(value).alias("min"), F.max(value).alias("max"), F.count(F.lit(1)).alias("valid"))
+    ranks = percentiles(masked, ["grid_id"], value, {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
     g = grids.select("grid_id", (F.col("height").cast("bigint") * F.col("width")).alias("total"))
-    df = g.join(agg, "grid_id", "left")
+    df = g.join(agg, "grid_id", "left").join(ranks, "grid_id", "left")
     valid = F.coalesce("valid", F.lit(0)).cast("bigint")
-    return df.select("grid_id", "mean", "median", "std", "min", "max",
-                     *[F.col("_p")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])],
+    return df.select("grid_id", "mean", F.col("p50").alias("median"), "std", "min", "max", "p25", "p50", "p75", "p95",
                      valid.alias("valid"), (F.col("total") - valid).alias("missing"), "total")
 
 
+def height_report(heights: DataFrame, grids: DataFrame, n_bins: int = 50) -> DataFrame:
+    """Summary of each grid's heights with a histogram of those above 0; empty where there are none."""
+    bins = histogram(heights.where("height > 0").select("grid_id", "height"), ["grid_id"], "height", n_bins)
+    bins = bins.groupBy("grid_id").agg(F.array_sort(F.collect_list(F.struct("lo", "hi", "count"))).alias("histogram"))
+    return raster_stats(heights, grids, "height").join(bins, "grid_id", "left").select(
+        "grid_id", "total", "valid", "missing", "mean", "median", "std", "min", "max", "p25", "p75", "p95",
+        F.coalesce("histogram", F.array().cast("array<struct<lo:double,hi:double,count:bigint>>")).alias("histogram"))
+
+
 def band_pairs(bands: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(bands) for b in bands[i:]]
 

@@ -161,9 +161,6 @@ def _holdout(w: Workspace, estimator_fn, model_dir: str | None = None) -> DataFr
     ids = list(models)
     counts = split.where(F.col("aoi_id").isin(ids)).groupBy("aoi_id").agg(
         F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
-    if scored is None:
-        return counts.select("aoi_id", "n_train", "n_test", *[F.lit(None).cast("double").alias(c)
-                                                              for c in ("r2", "rmse", "mae")])
     m = MO.holdout_metrics(scored, ["aoi_id"])
     return counts.join(m.drop("n", "bias"), "aoi_id", "left").select("aoi_id", "n_train", "n_test", "r2", "rmse", "mae")
 
@@ -190,7 +187,7 @@ def whole_height_map(w: Workspace) -> DataFrame:
     """Height per optical pixel of every area; NULL all over an area without a shot to learn from."""
     unmapped = w.stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
         *R.PIXEL_KEY, "aoi_id", F.lit(None).cast("double").alias("height"))
-    return height_map(w, w.forests).unionByName(unmapped) if w.forests else unmapped
+    return height_map(w, w.forests).unionByName(unmapped)
 
 
 def predict_map(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -374,6 +371,12 @@ def map_height_classes(spark: SparkSession, root: str, width: int = 5) -> DataFr
     return classes.select("aoi_id", "lower", (F.col("lower") + width).alias("upper"), "pixels", "area_ha", share.alias("share"))
 
 
+def map_height_report(spark: SparkSession, root: str, n_bins: int = 50) -> DataFrame:
+    """Statistics, coverage and height distribution of each study area's height map."""
+    w = Workspace(spark, root)
+    return R.height_report(cut_lineage(whole_height_map(w), "height_map"), R.grids_of(w.grids, "optical"), n_bins)
+
+
 def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
     """Each predicted map warped bilinearly onto a derived geographic grid, with its extent.
 
@@ -480,8 +483,6 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     split = w.split
     models = w.holdout_forests
-    if not models:
-        return spark.createDataFrame([], "aoi_id bigint, report string")
     scored = MO.score_per_area(models, split.where("is_test"))
     preds = scored.select("aoi_id", "shot_id", F.col("rh98").alias("observed"), "predicted")
     holdout = MO.holdout_metrics(scored, ["aoi_id"])

@@ -8,9 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sylva.functions.stats import percentiles
 from sylva.operators import profile as P
 from sylva.plans import profile
 
+from .oracle import compare, duck
+
 
 def _good(root):
     df = pd.read_parquet(os.path.join(root, "lidar_shots.parquet"))
@@ -43,8 +46,8 @@ def test_box_stats_matches_numpy(spark, sf001):
 def test_exact_percentiles_with_ties(spark):
     vals = [1.0] * 500 + list(np.linspace(0, 10, 301))
     df = spark.createDataFrame([(float(x),) for x in vals], "v double")
-    got = P.exact_percentiles(df, "v", [0.1, 0.5, 0.9], accuracy=50)
-    assert got == pytest.approx(list(np.percentile(vals, [10, 50, 90])))
+    got = percentiles(df, [], "v", {"a": 0.1, "b": 0.5, "c": 0.9}).first()
+    assert list(got) == pytest.approx(list(np.percentile(vals, [10, 50, 90])))
 
 
 def test_point_density_matches_brute_force(spark, sf0001):
@@ -70,12 +73,20 @@ def test_point_density_matches_brute_force(spark, sf0001):
     assert checked > 0
 
 
-def test_exact_percentiles_narrow_large_brackets(spark, monkeypatch):
-    # A tiny gather limit forces every bracket to be narrowed again before it is gathered.
-    monkeypatch.setattr(P, "GATHER_LIMIT", 20)
+def test_percentiles_of_a_group_that_spans_tasks(spark):
     rng = np.random.default_rng(3)
-    vals = np.concatenate([rng.normal(20, 8, 4000), np.full(300, 12.5), rng.uniform(0, 1, 50)])
-    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
-    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = P.exact_percentiles(df, "v", probs, accuracy=100)
-    np.testing.assert_allclose(got, np.percentile(vals, [p * 100 for p in probs]), rtol=1e-12)
+    groups = {"large": np.concatenate([rng.normal(20, 8, 4000), np.full(300, 12.5), rng.uniform(0, 1, 50)]), "one": np.array([7.0]), "four": np.array([1.0, 2, 4, 8])}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("large", None), ("large", float("nan")), ("none", None)]
+    shares = {f"p{i}": i / 100 for i in (0, 5, 25, 50, 75, 95, 100)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = percentiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", shares).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.k for r in found} == set(groups)
+    for r in found:
+        np.testing.assert_allclose(r[1:], np.percentile(groups[r.k], [100 * s for s in shares.values()]), rtol=1e-12)
+
+
+def test_gridded_heights_match_sql(spark, sf001):
+    compare(profile.gridded_heights(spark, sf001), duck(sf001), P.GRIDDED_HEIGHTS_SQL)

@@ -24,6 +24,7 @@ CASES = [
     (ingest.pending_granules, I.PENDING_GRANULES_SQL),
     (ingest.failure_reasons, I.FAILURE_REASONS_SQL),
     (ingest.ingest_report, I.INGEST_REPORT_SQL),
+    (ingest.ingest_audit, I.INGEST_AUDIT_SQL),
     (ingest.granule_coverage, I.GRANULE_COVERAGE_SQL),
     (validation.regression_metrics, M.REGRESSION_METRICS_SQL),
     (validation.height_class_metrics, M.HEIGHT_CLASS_METRICS_SQL),

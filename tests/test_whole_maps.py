@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sylva.operators import aoi, ingest, metrics
+from sylva.operators import aoi, ingest, metrics, raster as raster_ops
+from sylva.operators.model import score_per_area
 from sylva.plans import model, raster
 from sylva.sources.tables import load
 
@@ -45,3 +46,18 @@ def test_bbox_may_hold_tabs_and_dates_may_be_reversed(spark):
     rows = [(1, datetime(2024, 1, 1), "\t-10, 5 ,\n-9,6 ", "2025-06-01", "2024-06-01")]
     requests = spark.createDataFrame(rows, "aoi_id long, requested_at timestamp, bbox string, scene_start string, scene_end string")
     assert aoi.windowed_boxes(requests, "scene_start", "scene_end").count() == 1
+
+
+def test_height_report_of_a_small_map(spark):
+    grids = spark.createDataFrame([("g", 2, 3), ("flat", 1, 2), ("bare", 1, 1)], "grid_id string, height int, width int")
+    heights = [("g", 0.0), ("g", 1.0), ("g", 2.0), ("g", 4.0), ("g", 8.0), ("g", None), ("flat", 3.0), ("flat", 3.0), ("bare", None)]
+    found = {r.grid_id: r for r in raster_ops.height_report(spark.createDataFrame(heights, "grid_id string, height double"), grids).collect()}
+    assert found["g"][1:9] == (6, 5, 1, 3.0, 2.0, 8 ** 0.5, 0.0, 8.0)
+    assert (len(found["g"].histogram), sum(b["count"] for b in found["g"].histogram)) == (50, 4)
+    assert (found["flat"].histogram[0].lo, found["flat"].histogram[-1].hi) == (2.5, 3.5)
+    assert found["bare"][1:6] == (1, 0, 1, None, None) and found["bare"].histogram == []
+
+
+def test_reports_keep_their_columns_without_a_model(spark, sf0001):
+    scored = score_per_area({}, model.Workspace(spark, sf0001).shots)
+    assert scored.columns[-1] == "predicted" and scored.isEmpty()
