@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from sylva.llm.text_hash import MULTIPLIER, mix, shingle_sets, text_blocks
 from sylva.session import cut_lineage
 from sylva.sources.tables import load
 
-BANDS, ROWS = 20, 5
+ROWS = 5  # slots of a band
+MISSED = 1e-5  # chance at most that a pair just similar enough shares no band
 # Shingles that one comparison task holds; larger groups are compared block against block.
 GROUP_SHINGLES = 8_000_000
 
@@ -46,26 +48,34 @@ def superminhash(elements: np.ndarray, owner: np.ndarray, n_sets: int, size: int
     return signature
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_blocks(batch["text"]):
-            hashes, owner = shingle_sets(data, offsets)
-            n = end - row
-            counts = np.bincount(owner, minlength=n)
-            signature = superminhash(hashes, owner, n, BANDS * ROWS)
-            bands = np.zeros((n, BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands * np.uint64(MULTIPLIER) + signature[:, k::ROWS].astype(np.uint64))
-            bands += np.arange(BANDS, dtype=np.uint64)
-            # Two sums over the whole set tell equal sets apart from all others.
-            sums = np.zeros((2, n), np.uint64)
-            np.add.at(sums[0], owner, mix(hashes))
-            np.add.at(sums[1], owner, mix(hashes ^ np.uint64(MULTIPLIER)))
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].slice(row, n), pa.array(counts.astype(np.int64)),
-                pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, bands.view(np.int64).reshape(-1)),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+def bands_for(percent: int) -> int:
+    """Bands that a pair of ``percent`` similarity needs to share one, but for a chance of ``MISSED``."""
+    return ceil(log(MISSED) / log(1 - (percent / 100) ** ROWS)) if percent < 100 else 1
+
+
+def _signatures(n_bands: int):
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_blocks(batch["text"]):
+                hashes, owner = shingle_sets(data, offsets)
+                n = end - row
+                counts = np.bincount(owner, minlength=n)
+                signature = superminhash(hashes, owner, n, n_bands * ROWS)
+                bands = np.zeros((n, n_bands), np.uint64)
+                for k in range(ROWS):
+                    bands = mix(bands * np.uint64(MULTIPLIER) + signature[:, k::ROWS].astype(np.uint64))
+                bands += np.arange(n_bands, dtype=np.uint64)
+                # Two sums over the whole set tell equal sets apart from all others.
+                sums = np.zeros((2, n), np.uint64)
+                np.add.at(sums[0], owner, mix(hashes))
+                np.add.at(sums[1], owner, mix(hashes ^ np.uint64(MULTIPLIER)))
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"].slice(row, n), pa.array(counts.astype(np.int64)),
+                    pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * n_bands, bands.view(np.int64).reshape(-1)),
+                ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+    return signatures
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +151,15 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     kept (true for that document). Null and empty texts, and texts without words, stand alone.
     Equal texts count as linked, in any number.
 
-    Signatures of 100 slots in 20 bands miss a link of 85 % with a chance under 1 in 100,000.
+    Signatures have as many bands as ``percent`` needs (20 of 5 slots for 85 %), so that a link is
+    missed with a chance under 1 in 100,000.
     Equal sets are collapsed first. Texts that share a band form candidate groups, in which links
     are confirmed on full sets. A group too large for one task is cut into blocks, and each
     pair of blocks is compared in a task of its own.
     """
     docs = docs.select("doc_id", "text")
     signed = cut_lineage(docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures")
+        _signatures(bands_for(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures")
     some = signed.where("n_shingles > 0")
     firsts = cut_lineage(some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "equal_sets")
     banded = some.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
@@ -181,7 +192,7 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copy_groups(load(spark, root, "documents"))
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of a document with a smaller doc_id."""
-    kept = near_copy_groups(docs).where("kept").select("doc_id")
+def keep_one_of_each_group(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id."""
+    kept = near_copy_groups(docs, percent).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")

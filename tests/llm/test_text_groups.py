@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from sylva.llm.components import connected_components
 from sylva.llm.near_copies import keep_one_of_each_group, near_copy_groups
 from sylva.llm.repeated_text import remove_repeats
@@ -40,14 +41,19 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_near_copies_match_all_pairs(spark, rows):
-    sets = {i: shingles(text) for i, text, *_ in rows}
+def lowest_of_groups(sets, percent):
     lowest = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = sorted((lowest[a], lowest[b]), reverse=True)
                 lowest = {i: new if c == old else c for i, c in lowest.items()}
+    return lowest
+
+
+def test_near_copies_match_all_pairs(spark, rows):
+    sets = {i: shingles(text) for i, text, *_ in rows}
+    lowest = lowest_of_groups(sets, 85)
     found = {r.doc_id: r for r in near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {i: r.component_id for i, r in found.items()} == lowest
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
@@ -55,6 +61,17 @@ def test_near_copies_match_all_pairs(spark, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(lowest.values()))
 
 
+def test_one_document_stays_of_those_that_share_four_fifths(spark, rows):
+    # Invented words, made up for this test.
+    words = [f"w{i}" for i in range(104)]
+    # 100 and 90 shingles, of which 85 are shared: 81 % of all 105.
+    close = [(1000, " ".join(words), "clash", "clash"), (1001, " ".join(words[:89] + ["x1", "x2", "x3", "x4", "x5"]), "clash", "clash")]
+    sets = {i: shingles(text) for i, text, *_ in rows + close}
+    assert 80 * 105 <= 100 * len(sets[1000] & sets[1001]) < 85 * len(sets[1000] | sets[1001])
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows + close, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(lowest_of_groups(sets, 80).values()))
+
+
 def test_repeats_match_a_scan_of_all_strings(spark, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted(rows):
