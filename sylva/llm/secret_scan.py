@@ -29,7 +29,7 @@ REPLACEMENT = "<secret>"
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)\w*[\"']?\s*(=|:|:=|=>)\s*[\"']?$"
 
 _in_secret = np.zeros(256, bool)
-_in_secret[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/=_-"]] = True
+_in_secret[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_-"]] = True
 _is_digit = np.zeros(256, np.int64)
 _is_digit[48:58] = 1
 
@@ -82,6 +82,8 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
 def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
     """Runs of 16 or more key characters with a digit among them, in the whole text of every document.
 
+    An equals sign parts a name from its value; only as padding at the end does it belong to the run.
+
     Returns doc_id, start and length in bytes, value, before (the text just before it) and features.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,11 +99,15 @@ def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
                 starts = np.sort(np.concatenate([np.flatnonzero(change == 1), edges]))
                 ends = np.sort(np.concatenate([np.flatnonzero(change == -1), edges]))
                 digits = np.concatenate([[0], np.cumsum(_is_digit[data])])
-                keep = (ends - starts >= SHORTEST) & (digits[ends] > digits[starts])
+                keep = (ends - starts >= SHORTEST - 2) & (digits[ends] > digits[starts])
                 rows = []
                 for start, end in zip(starts[keep], ends[keep]):
                     text = int(np.searchsorted(offsets, start, "right")) - 1
                     low, high = offsets[text], offsets[text + 1]
+                    padding = re.match(rb"={1,2}(?![\w+/=-])", data[end:min(high, end + 3)].tobytes())
+                    end += padding.end() if padding else 0
+                    if end - start < SHORTEST:
+                        continue
                     value = data[start:end].tobytes().decode()
                     before = data[max(low, start - CONTEXT_BYTES):start].tobytes().decode(errors="ignore")
                     after = data[end:min(high, end + CONTEXT_BYTES)].tobytes().decode(errors="ignore")

@@ -101,6 +101,17 @@ def test_secrets_are_found_and_replaced(spark):
     assert clean == {i: text if i >= 40 else 'some words token = "<secret>" and more' for i, text, _ in rows}
 
 
+def test_secrets_assigned_without_quotes_or_spaces(spark):
+    # Invented credentials and card numbers, made up for this test.
+    keys = [hex(crc32(str(i).encode()) * 0x123456789ABCDEF01234567)[2:].rjust(40, "7")[:40] for i in range(60)]
+    forms = ["run API_KEY={} now", "see https://example.org/a?token={}&page=2 there", "SECRET={}== end"]
+    rows = [(i, forms[i % 3].format(k)) for i, k in enumerate(keys)]
+    rows += [(100 + i, f"paid with {4000_0000_0000_0000 + i * 7919} on monday") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.value) for r in find_secrets(docs, vocabulary_file()).collect()}
+    assert found == {(i, k + "==" * (i % 3 == 2)) for i, k in enumerate(keys)}
+
+
 def test_pipeline_ends_in_packed_sequences(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001).toPandas()
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
