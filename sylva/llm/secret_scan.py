@@ -22,6 +22,7 @@ from sylva.sources.tables import load
 SHORTEST = 16
 CONTEXT_BYTES = 48
 NEIGHBOUR_BINS = 24
+VALUE_FEATURES = 7  # the first ones, which describe the value alone
 TRAINING_FINDINGS = 20_000
 SECRET_FROM = 0.5
 REPLACEMENT = "<secret>"
@@ -130,11 +131,15 @@ def label_by_assignment(findings: DataFrame) -> DataFrame:
 def remove_false_positives(findings: DataFrame, labelled: DataFrame, rows: int = TRAINING_FINDINGS) -> DataFrame:
     """Train a random forest on labelled findings and keep the findings that it takes for secrets.
 
-    ``labelled`` has features and label (0 or 1); at most ``rows`` of them, drawn by a hash, are learned
-    from. With labels of one kind only, or none, that label (or 1) holds for every finding.
+    ``labelled`` has features and label (0 or 1). Copies of a value count once, and of each label at most
+    half of ``rows``, drawn by a hash, are learned from; so a rare label is learned as well as a common one.
+    With labels of one kind only, or none, that label (or 1) holds for every finding.
     """
-    sample = labelled.where("label in (0, 1)").orderBy(F.xxhash64("features"), "label").limit(rows)
-    sample = cut_lineage(sample.select(array_to_vector("features").alias("vector"), "label"), "findings")
+    distinct = labelled.where("label in (0, 1)").groupBy("label", F.slice("features", 1, VALUE_FEATURES).alias("value_features")).agg(
+        F.min_by("features", F.xxhash64("features")).alias("features"))
+    distinct = cut_lineage(distinct.select("features", F.col("label").cast("double").alias("label")), "labelled")
+    drawn = [distinct.where(F.col("label") == k).orderBy(F.xxhash64("features"), "features").limit(rows // 2) for k in (0, 1)]
+    sample = cut_lineage(drawn[0].unionByName(drawn[1]).select(array_to_vector("features").alias("vector"), "label"), "findings")
     kinds = [r[0] for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return findings.withColumn("probability", F.lit(float(kinds[0] if kinds else 1))).where(F.col("probability") >= SECRET_FROM)

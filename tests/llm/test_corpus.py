@@ -12,7 +12,7 @@ import corpus_pipeline
 from sylva.llm.mixing import mix_sources, source_targets
 from sylva.llm.packing import pack, plan_sequences
 from sylva.llm.quality_votes import document_quality, score_quality
-from sylva.llm.secret_scan import find_secrets, redact_secrets, vocabulary_file
+from sylva.llm.secret_scan import find_candidates, find_secrets, redact_secrets, remove_false_positives, vocabulary_file
 from sylva.sources.tables import load
 
 SCHEMA = "doc_id long, text string, source string, length string, size string"
@@ -112,6 +112,16 @@ def test_secrets_assigned_without_quotes_or_spaces(spark):
     assert found == {(i, k + "==" * (i % 3 == 2)) for i, k in enumerate(keys)}
 
 
+def test_rare_secrets_are_learned_among_many_other_findings(spark):
+    # Invented credentials and card numbers, made up for this test; one number has very many copies.
+    keys = [hex(crc32(str(i).encode()) * 0x123456789ABCDEF01234567)[2:].rjust(40, "7")[:40] for i in range(10)]
+    rows = [(i, f'token = "{k}"') for i, k in enumerate(keys)]
+    rows += [(100 + i, f"paid with {4000_0000_0000_0000 + max(0, i - 1000) * 7919} on monday") for i in range(2000)]
+    findings = find_candidates(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_file())
+    labelled = findings.selectExpr("features", "cast(doc_id < 100 as int) as label")
+    assert {r.value for r in remove_false_positives(findings, labelled, rows=20).collect()} == set(keys)
+
+
 def test_pipeline_ends_in_packed_sequences(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001).toPandas()
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
