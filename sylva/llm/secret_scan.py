@@ -27,7 +27,20 @@ TRAINING_FINDINGS = 20_000
 SECRET_FROM = 0.5
 REPLACEMENT = "<secret>"
 # Words that name a credential, and how one is assigned to them.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)\w*[\"']?\s*(=|:|:=|=>)\s*[\"']?$"
+NAME = r"(token|secret(?!ar)|passw(or)?d|passphrase|passcode|pwd|(api|access|private|account)[ _-]?key|credential|auth(?!or(?!i[sz])))"
+CREDENTIAL = rf"(?i){NAME}\w*[\\\"'\]]*\s*[=:]{{1,3}}>?\s*((bearer|basic|token)\s+)?\\?[\"'`]?$"
+BEARER = r"(?i)\bbearer\s+$"
+PRIVATE_KEY = r"PRIVATE KEY( BLOCK)?-----(\s|\\[nr])*$"
+# How keys of well-known providers begin.
+PROVIDER = (r"^((AKIA|ASIA)[0-9A-Z]{16}$|gh[opsur]_|github_pat_|glpat-|sk-\w{16}|sk-(ant|proj)-|[rs]k_(live|test)_|xox[abeprs]-|AIza|npm_|hf_"
+            r"|SG\.|eyJ[\w-]+\.)")
+# Secrets that are more than one run of key characters: private keys in PEM form, and tokens with dots.
+WHOLE_FORMS = [
+    re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr])*+"
+               rb"((?:(?!-----)[\s\S])++(?=-----END)|[A-Za-z0-9+/=]{40,}+(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{40,}+)*+)"),
+    re.compile(rb"(eyJ[\w-]{8,}\.[\w-]+(?:\.[\w-]+)*)"),
+    re.compile(rb"(SG\.[\w-]{16,}\.[\w-]{16,})"),
+]
 
 _in_secret = np.zeros(256, bool)
 _in_secret[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_-"]] = True
@@ -54,7 +67,7 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
     """What the forest sees of a candidate: length, character transitions, dictionary cover, path, neighbours."""
     words, follows = _dictionary(rank_file)
     low = value.lower()
-    codes = np.frombuffer(low.encode("ascii"), np.uint8)
+    codes = np.frombuffer(value.encode("ascii", "replace").lower(), np.uint8)
     kinds = re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", value)))
     shares = np.bincount(codes) / len(codes)
     covered, at = 0, 0
@@ -67,7 +80,7 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
         neighbours[crc32(word.encode()) % NEIGHBOUR_BINS] = 1.0
     return [
         float(len(value)),
-        float(follows[codes[:-1], codes[1:]].mean()),
+        float(follows[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds),
         float(-(shares[shares > 0] * np.log2(shares[shares > 0])).sum()),
         kinds.count("0") / len(kinds),
@@ -80,9 +93,27 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
     ]
 
 
+def _whole_secrets(text: bytes) -> list[tuple[int, int]]:
+    """Places of secrets that can be told as a whole, none over another."""
+    found: list[tuple[int, int]] = []
+    for form in WHOLE_FORMS:
+        found += [m.span(1) for m in form.finditer(text)]
+    return _apart(found)
+
+
+def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, without those that begin inside an earlier one."""
+    kept: list[tuple[int, int]] = []
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if end > start and (not kept or start >= kept[-1][1]):
+            kept.append((start, end))
+    return kept
+
+
 def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Runs of 16 or more key characters with a digit among them, in the whole text of every document.
+    """Strings that may be secrets, in the whole text of every document.
 
+    These are private keys and tokens of known form, and elsewhere runs of 16 or more key characters with a digit.
     An equals sign parts a name from its value; only as padding at the end does it belong to the run.
 
     Returns doc_id, start and length in bytes, value, before (the text just before it) and features.
@@ -92,6 +123,9 @@ def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
             for row, _, data, offsets in text_blocks(batch["text"]):
                 inside = np.zeros(len(data) + 1, np.int8)
                 inside[:-1] = _in_secret[data]
+                whole = [(low + a, low + b) for low, high in zip(offsets[:-1], offsets[1:]) for a, b in _whole_secrets(data[low:high].tobytes())]
+                for start, end in whole:
+                    inside[start:end] = 0
                 change = np.diff(inside, prepend=np.int8(0))
                 # A run that goes on from one text into the next is cut at the border.
                 edges = offsets[1:-1]
@@ -102,12 +136,12 @@ def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
                 digits = np.concatenate([[0], np.cumsum(_is_digit[data])])
                 keep = (ends - starts >= SHORTEST - 2) & (digits[ends] > digits[starts])
                 rows = []
-                for start, end in zip(starts[keep], ends[keep]):
+                for start, end, is_run in [*((a, b, False) for a, b in whole), *((a, b, True) for a, b in zip(starts[keep], ends[keep]))]:
                     text = int(np.searchsorted(offsets, start, "right")) - 1
                     low, high = offsets[text], offsets[text + 1]
                     padding = re.match(rb"={1,2}(?![\w+/=-])", data[end:min(high, end + 3)].tobytes())
-                    end += padding.end() if padding else 0
-                    if end - start < SHORTEST:
+                    end += padding.end() if padding and is_run else 0
+                    if is_run and end - start < SHORTEST:
                         continue
                     value = data[start:end].tobytes().decode()
                     before = data[max(low, start - CONTEXT_BYTES):start].tobytes().decode(errors="ignore")
@@ -123,9 +157,16 @@ def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
         scan, "doc_id long, start long, length long, value string, before string, features array<double>")
 
 
-def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """Label findings where no reviewed ones exist: 1 if assigned to a name such as token or password."""
-    return findings.withColumn("label", F.col("before").rlike(CREDENTIAL).cast("double"))
+def label_by_form(findings: DataFrame) -> DataFrame:
+    """Label findings where no reviewed ones exist: 1 for secrets, 0 for other strings, null where the form does not tell.
+
+    Secrets are assigned to a name such as token or password, follow the word bearer, lie in a private key
+    or begin like a provider's keys. Card numbers, paths and joined words are none.
+    """
+    before, value, covered = F.col("before"), F.col("value"), F.col("features")[5]
+    secret = before.rlike(CREDENTIAL) | before.rlike(BEARER) | before.rlike(PRIVATE_KEY) | value.rlike(PROVIDER)
+    other = value.rlike(r"^[\d_/-]+$") | (covered >= 0.7) | (value.contains("/") & (covered >= 0.4))
+    return findings.withColumn("label", F.when(secret, 1.0).when(other, 0.0))
 
 
 def remove_false_positives(findings: DataFrame, labelled: DataFrame, rows: int = TRAINING_FINDINGS) -> DataFrame:
@@ -152,10 +193,16 @@ def remove_false_positives(findings: DataFrame, labelled: DataFrame, rows: int =
 def find_secrets(docs: DataFrame, rank_file: str, labelled: DataFrame | None = None) -> DataFrame:
     """Secrets in all documents: doc_id, start, length (bytes), value and probability.
 
-    Null and empty texts have none. Equal secrets are found in every document that holds them.
+    Without reviewed findings in ``labelled``, those of clear form are settled by it and teach the forest,
+    which judges the others. Null and empty texts have none. Equal secrets are found in every document that holds them.
     """
-    findings = cut_lineage(find_candidates(docs, rank_file), "candidates")
-    kept = remove_false_positives(findings, labelled if labelled is not None else label_by_assignment(findings))
+    candidates = find_candidates(docs, rank_file)
+    if labelled is not None:
+        kept = remove_false_positives(cut_lineage(candidates, "candidates"), labelled)
+    else:
+        findings = cut_lineage(label_by_form(candidates), "candidates")
+        unclear = remove_false_positives(findings.where("label is null"), findings)
+        kept = findings.where("label = 1").withColumn("probability", F.lit(1.0)).unionByName(unclear)
     return kept.select("doc_id", "start", "length", "value", "probability")
 
 

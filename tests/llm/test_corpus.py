@@ -122,6 +122,22 @@ def test_rare_secrets_are_learned_among_many_other_findings(spark):
     assert {r.value for r in remove_false_positives(findings, labelled, rows=20).collect()} == set(keys)
 
 
+def test_secrets_of_known_form_are_found_without_a_name(spark):
+    # Invented credentials, made up for this test.
+    keys = [hex(crc32(str(i).encode()) * 0x123456789ABCDEF01234567)[2:].rjust(40, "7")[:40] for i in range(80)]
+    lines = "\n".join(("MII" + k + k)[:64] for k in keys[:5]) + "\nQx9=\n"
+    secrets = [f"ghp_{keys[0][:36]}", "AKIA" + keys[1][:16].upper(), keys[2], f"eyJ{keys[3]}.eyJ{keys[4]}.{keys[5]}", lines, keys[6]]
+    texts = ["we use {} here", "the key {} is old", "curl -H 'Authorization: Bearer {}' x", "sent {} back",
+             "-----BEGIN RSA PRIVATE KEY-----\n{}-----END RSA PRIVATE KEY-----", "the new key is {} for all"]
+    rows = [(i, t.format(v)) for i, (t, v) in enumerate(zip(texts, secrets))]
+    rows += [(100 + i, f'token = "{k}"') for i, k in enumerate(keys[10:])]
+    rows += [(200 + i, f"paid with {4000_0000_0000_0000 + i * 7919} on monday") for i in range(80)]
+    rows += [(300, "see /usr/share/documents/version2/readme for more")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_file()).collect()
+    assert {r.doc_id: r.value for r in found if r.doc_id < 100} == dict(enumerate(secrets))
+    assert {r.doc_id for r in found if r.doc_id >= 100} == set(range(100, 170))
+
+
 def test_pipeline_ends_in_packed_sequences(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001).toPandas()
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
