@@ -29,11 +29,20 @@ REPLACEMENT = "<secret>"
 # Words that name a credential, and how one is assigned to them.
 NAME = r"(token|secret(?!ar)|passw(or)?d|passphrase|passcode|pwd|(api|access|private|account)[ _-]?key|credential|auth(?!or(?!i[sz])))"
 CREDENTIAL = rf"(?i){NAME}\w*[\\\"'\]]*\s*[=:]{{1,3}}>?\s*((bearer|basic|token)\s+)?\\?[\"'`]?$"
+PASSWORD = r"(?i)(passw(or)?d|passphrase|passcode|pwd)\w*\W*$"
+PHRASE_BEFORE = r"(?i)passphrase\w*\W*$"
 BEARER = r"(?i)\bbearer\s+$"
 PRIVATE_KEY = r"PRIVATE KEY( BLOCK)?-----(\s|\\[nr])*$"
 # How keys of well-known providers begin.
 PROVIDER = (r"^((AKIA|ASIA)[0-9A-Z]{16}$|gh[opsur]_|github_pat_|glpat-|sk-\w{16}|sk-(ant|proj)-|[rs]k_(live|test)_|xox[abeprs]-|AIza|npm_|hf_"
             r"|SG\.|eyJ[\w-]+\.)")
+# A name before an equals sign or colon, and the value behind it: in quotes, or up to white space or the next NAME=.
+NAMED = re.compile(rf"(?i){NAME}\w*[\\\"'\]]*\s*$".encode())
+PHRASE_NAMED = re.compile(rb"(?i)passphrase\w*[\\\"'\]]*\s*$")
+ASSIGNED = re.compile(
+    rb"[=:]{1,3}>?[ \t]*(?:(?i:bearer|basic|token)[ \t]+)?(?!-----BEGIN)"
+    rb"(?:(?P<quote>\\?[\"'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\n\\]))+)(?P=quote)|\\?[\"'`]?(?P<bare>(?:(?![;,&][\w.-]+=|</|<br)\S)+))")
+PHRASE = re.compile(rb"[=:]{1,3}>?[ \t]*(?P<bare>[^\s\"'`.](?:[^\s.]|\.(?=\S)|[ \t]+(?=[^\s.]))*)")
 # Secrets that are more than one run of key characters: private keys in PEM form, and tokens with dots.
 WHOLE_FORMS = [
     re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr])*+"
@@ -95,10 +104,25 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
 
 def _whole_secrets(text: bytes) -> list[tuple[int, int]]:
     """Places of secrets that can be told as a whole, none over another."""
-    found: list[tuple[int, int]] = []
-    for form in WHOLE_FORMS:
-        found += [m.span(1) for m in form.finditer(text)]
-    return _apart(found)
+    found = [m.span(1) for form in WHOLE_FORMS for m in form.finditer(text)]
+    assigned = []
+    for sign in re.finditer(rb"[=:]", text):
+        before = text[max(0, sign.start() - CONTEXT_BYTES):sign.start()]
+        if not NAMED.search(before):
+            continue
+        value = PHRASE_NAMED.search(before) and PHRASE.match(text, sign.start()) or ASSIGNED.match(text, sign.start())
+        if not value:
+            continue
+        kind = "bare" if value["bare"] else "quoted"
+        own = value[kind]
+        if kind == "bare":
+            # Marks that end a sentence or close a bracket opened before the name are not part of it.
+            own = own.rstrip(b".,;:\"'`\\" + (b"" if re.search(rb"[(\[{]", own) else b")]}"))
+        if re.search(rb"[^\W_]|[\x80-\xff]", own):
+            assigned.append((value.start(kind), value.start(kind) + len(own)))
+    # A private key or dotted token inside a value is taken by its own form.
+    found = _apart(found)
+    return _apart(found + [(a, b) for a, b in assigned if not any(a < end and start < b for start, end in found)])
 
 
 def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -113,7 +137,7 @@ def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def find_candidates(docs: DataFrame, rank_file: str) -> DataFrame:
     """Strings that may be secrets, in the whole text of every document.
 
-    These are private keys and tokens of known form, and elsewhere runs of 16 or more key characters with a digit.
+    These are private keys and tokens of known form, all that is assigned to a credential's name, and elsewhere runs of 16 or more key characters with a digit.
     An equals sign parts a name from its value; only as padding at the end does it belong to the run.
 
     Returns doc_id, start and length in bytes, value, before (the text just before it) and features.
@@ -161,12 +185,19 @@ def label_by_form(findings: DataFrame) -> DataFrame:
     """Label findings where no reviewed ones exist: 1 for secrets, 0 for other strings, null where the form does not tell.
 
     Secrets are assigned to a name such as token or password, follow the word bearer, lie in a private key
-    or begin like a provider's keys. Card numbers, paths and joined words are none.
+    or begin like a provider's keys. Card numbers, paths and joined words are none. Neither is what only
+    looks assigned: short numbers (tokens: 512), code that reads the secret elsewhere, and plain words without
+    quotes. After a password's name, a plain word may be either.
     """
     before, value, covered = F.col("before"), F.col("value"), F.col("features")[5]
-    secret = before.rlike(CREDENTIAL) | before.rlike(BEARER) | before.rlike(PRIVATE_KEY) | value.rlike(PROVIDER)
+    quoted, password = before.rlike("[\"'`]$"), before.rlike(PASSWORD)
+    plain = ~quoted & value.rlike(r"^[\p{L}_.-]+$")
+    code = ~quoted & value.rlike(r"^(\$\{?\w+\}?|\{\{.*|[A-Za-z_.]+(\(.*\)?|\[.*\])[,;)]*)$")
+    number = ~password & value.rlike(r"^[\d.,]{1,9}$")
+    assigned = F.when(code | number, 0.0).when(before.rlike(PHRASE_BEFORE) | ~plain, 1.0).when(~password, 0.0)
+    secret = before.rlike(BEARER) | before.rlike(PRIVATE_KEY) | value.rlike(PROVIDER)
     other = value.rlike(r"^[\d_/-]+$") | (covered >= 0.7) | (value.contains("/") & (covered >= 0.4))
-    return findings.withColumn("label", F.when(secret, 1.0).when(other, 0.0))
+    return findings.withColumn("label", F.when(secret, 1.0).when(before.rlike(CREDENTIAL), assigned).when(other, 0.0))
 
 
 def remove_false_positives(findings: DataFrame, labelled: DataFrame, rows: int = TRAINING_FINDINGS) -> DataFrame:
@@ -216,8 +247,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret replaced by a mark."""
-    secrets = find_secrets(docs, vocabulary_file()).groupBy("doc_id").agg(F.array_sort(F.collect_set("value")).alias("found"))
+    """The documents with every secret replaced by a mark.
+
+    Secrets go where they were found; those of 16 or more characters also wherever else the document repeats them.
+    """
+    secrets = find_secrets(docs, vocabulary_file()).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("places"),
+        F.array_sort(F.collect_set(F.when(F.length("value") >= SHORTEST, F.col("value")))).alias("found"))
+    data = F.col("text").cast("binary")
+    size = F.octet_length("text").cast("long")
+    stops = F.concat("places", F.array(F.struct(size.alias("start"), size.alias("end"))))
+
+    def text_before(stop, i):
+        first = F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get("places", i - 1)["end"])
+        return F.substring(data, (first + 1).cast("int"), (stop["start"] - first).cast("int")).cast("string")
+
+    cut = F.array_join(F.transform(stops, text_before), REPLACEMENT)
     longest_first = F.reverse(F.array_sort(F.transform("found", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(REPLACEMENT)))
-    return docs.join(secrets, "doc_id", "left").withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    clean = F.aggregate(longest_first, cut, lambda text, s: F.replace(text, s["v"], F.lit(REPLACEMENT)))
+    return docs.join(secrets, "doc_id", "left").withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

@@ -138,6 +138,20 @@ def test_secrets_of_known_form_are_found_without_a_name(spark):
     assert {r.doc_id for r in found if r.doc_id >= 100} == set(range(100, 170))
 
 
+def test_whole_assigned_values_are_secrets(spark):
+    # Invented passwords and prose, made up for this test.
+    cases = [("password: Tr4cksuit", "Tr4cksuit"), ('say é, pwd = "correct horse battery" ok', "correct horse battery"),
+             ("passphrase: correct horse battery staple. Then go on.", "correct horse battery staple"),
+             ("DB_PASSWORD=ab!cd&ef#9 next", "ab!cd&ef#9"), ("u?secret=x!7&page=2", "x!7"), ('{"api_key": "k!1"}', "k!1"),
+             ("author: Smith2 wrote", None), ("max_tokens: 512, token: the smallest part", None), ("token = read_token()", None)]
+    rows = [(i, f"{text}") for i, (text, _) in enumerate(cases)] + [(50, "paid with 4000000000000000 on monday")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.value for r in find_secrets(docs, vocabulary_file()).collect()}
+    assert found == {i: v for i, (_, v) in enumerate(cases) if v}
+    clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert clean == {i: text.replace(found[i], "<secret>") if i in found else text for i, text in rows}
+
+
 def test_pipeline_ends_in_packed_sequences(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001).toPandas()
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
