@@ -3,9 +3,10 @@
 Decoded beam groups land as Parquet files in a landing folder. A Structured Streaming query
 reads them with a declared schema, a few files per micro-batch, and ``foreachBatch``:
 
-- skips granules that already have a successful attempt in the ledger, or that an earlier batch took in,
+- skips granules that the caller names as done,
 - flattens beam groups to shots and quarantines malformed groups with a reason,
-- keeps shots of the strict quality preset, one row per shot id,
+- keeps shots of the strict quality preset, one row per shot id, that no earlier batch stored
+  (the groups of a granule may land in several files, and a granule may land again),
 - writes them into the store partitioned by (lat_cell, lon_cell, batch_id),
 - appends one ledger row per granule and batch.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sylva.functions.geo import cell_index
 from sylva.operators import shots as S
@@ -34,20 +36,28 @@ def _write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str])
        .mode("overwrite").parquet(path))
 
 
+def _not_in_earlier_batches(rows: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Rows whose keys no batch before this one wrote to ``path``; later ones don't count, so a batch can be replayed."""
+    if not ST.path_exists(rows.sparkSession, path):
+        return rows
+    schema = StructType([*(StructField(k, rows.schema[k].dataType) for k in keys), StructField("batch_id", IntegerType())])
+    earlier = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < int(batch_id))
+    earlier = earlier.select(*[F.col(k).alias(f"earlier_{k}") for k in keys])
+    return rows.join(earlier, [F.col(k).eqNullSafe(F.col(f"earlier_{k}")) for k in keys], "left_anti")
+
+
 def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: str, quarantine_dir: str,
                   done_granules: DataFrame | None = None) -> None:
     """Ingest one micro-batch of decoded beam groups; safe to run again for the same id."""
     if done_granules is not None:
         batch = batch.join(done_granules.select("granule_id").distinct(), "granule_id", "left_anti")
-    if ST.path_exists(batch.sparkSession, ledger_dir):
-        # Only batches before this one count, so this one can be replayed.
-        earlier = batch.sparkSession.read.schema("granule_id string, batch_id int").parquet(ledger_dir).where(F.col("batch_id") < int(batch_id))
-        batch = batch.join(earlier.select("granule_id").distinct(), "granule_id", "left_anti")
     batch = batch.persist()
     shots, rejects = S.flatten_granules(batch)
     kept = S.distinct_shots(shots.where(S.strict_quality()))
     kept = kept.select(*[c for c in STORE_COLUMNS if c not in ("lat_cell", "lon_cell")],
                        cell_index("latitude").alias("lat_cell"), cell_index("longitude").alias("lon_cell"))
+    kept = _not_in_earlier_batches(kept, store_dir, ["lat_cell", "lon_cell", "shot_id"], batch_id)
+    rejects = _not_in_earlier_batches(rejects, quarantine_dir, ["granule_id", "group_name", "reason"], batch_id)
     kept = kept.withColumn("batch_id", F.lit(int(batch_id)))
     _write_batch_partitions(ST.partition_for_write(kept), store_dir, ["lat_cell", "lon_cell", "batch_id"])
     _write_batch_partitions(rejects.withColumn("batch_id", F.lit(int(batch_id))), quarantine_dir, ["batch_id"])

@@ -29,6 +29,19 @@ def test_granules_that_land_again_add_nothing(spark, sf0001, landed):
     assert _shot_ids(spark, out) == before
 
 
+def test_groups_of_a_granule_in_files_of_different_batches(spark, sf0001, landed, tmp_path):
+    _, out, before = landed
+    parts, other = str(tmp_path / "parts"), str(tmp_path / "other")
+    chunks = Tables(spark, sf0001).beam_chunks
+    for k in (0, 1):
+        chunks.where(f"pmod(hash(group_name), 2) = {k}").coalesce(1).write.mode("append").parquet(parts)
+    ingest.run_ingest(spark, parts, other, files_per_batch=1)
+    assert ingest.read_ledger(spark, other).select("batch_id").distinct().count() == 2
+    assert _shot_ids(spark, other) == before
+    rejected = [spark.read.parquet(f"{o}/quarantine").count() for o in (out, other)]
+    assert rejected[0] == rejected[1]
+
+
 def test_replayed_batch_replaces_itself(spark, sf0001, landed):
     _, out, before = landed
     chunks = Tables(spark, sf0001).beam_chunks
