@@ -103,7 +103,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROW
 
     Returns doc_id and score. Only the text is an input. An empty or null text scores 0.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_votes(labelled, rows))
+    return _scores(docs, fit_votes(labelled, rows))
+
+
+def _scores(docs: DataFrame, votes: Votes) -> DataFrame:
+    model = docs.sparkSession.sparkContext.broadcast(votes)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,6 +135,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ``KEEP_FROM``."""
-    good = score_quality(docs, _labelled(docs, labels)).where(F.col("score") >= KEEP_FROM).select("doc_id")
+    """The documents that score at least ``KEEP_FROM``; all of them if there is no label to learn from."""
+    votes = fit_votes(_labelled(docs, labels))
+    if not len(votes.known):
+        return docs
+    good = _scores(docs, votes).where(F.col("score") >= KEEP_FROM).select("doc_id")
     return docs.join(good, "doc_id", "left_semi")

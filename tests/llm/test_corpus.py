@@ -11,7 +11,7 @@ import tokenizers
 import corpus_pipeline
 from sylva.llm.mixing import mix_sources, source_targets
 from sylva.llm.packing import pack, plan_sequences
-from sylva.llm.quality_votes import document_quality, score_quality
+from sylva.llm.quality_votes import document_quality, keep_good_documents, score_quality
 from sylva.llm.secret_scan import find_candidates, find_secrets, redact_secrets, remove_false_positives, vocabulary_file
 from sylva.sources.tables import load
 
@@ -89,6 +89,13 @@ def test_quality_without_labels_or_text(spark):
     assert {r.doc_id: r.score for r in score_quality(docs, none).collect()} == {1: 0, 2: 0, 3: 0.5, 4: 0.5, 5: 0.5, 6: 0.5}
 
 
+def test_all_documents_stay_without_labels(spark):
+    docs = spark.createDataFrame(ODD, SCHEMA)
+    for labels in ([], [(99, 1)], [(4, None)]):
+        kept = keep_good_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_secrets_are_found_and_replaced(spark):
     # Invented credentials, card numbers and prose, made up for this test.
     digits = [hex(crc32(str(i).encode()) * 0x123456789ABCDEF01234567)[2:].rjust(40, "7")[:40] for i in range(40)]
