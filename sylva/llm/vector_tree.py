@@ -20,6 +20,8 @@ SAMPLE_BYTES = 32 << 20
 LEAST_IN_LEAF = 16  # of the sample
 # Queries whose exact neighbours tell how many leaves to visit.
 CALIBRATION_QUERIES = 256
+# Each ring of visits reaches this many times as many leaves as those before it.
+WIDER = 3
 # Vectors that a search task holds of either side at once.
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
@@ -97,6 +99,11 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return filled
 
 
+def _unpacked(values: pa.Buffer, width: int, n: int) -> np.ndarray:
+    """Packed vectors, which keep the precision they came in, as rows of doubles."""
+    return np.frombuffer(values, np.float32 if len(values) == 4 * width * n else np.float64).reshape(n, width).astype(np.float64)
+
+
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner product of each row pair, added up in one fixed order, so that equal vectors score alike."""
     total = np.zeros(len(queries))
@@ -173,18 +180,56 @@ def leaves_to_visit(tree: Tree, queries: DataFrame, placed: DataFrame, k: int, r
     return int(depth[int(np.ceil(recall * len(depth))) - 1]) + 1 if len(depth) else 1
 
 
-def _packed(vectors: DataFrame, names: tuple[str, str], width: int, hide_after: int | None = None) -> DataFrame:
-    """One row for each (leaf, block), with the ids and vectors of its rows end to end."""
-    ids_name, values_name = names
+def _packed(rows: DataFrame, size: int, width: int, hide_after: int | None = None) -> DataFrame:
+    """The rows of each leaf in blocks of about ``size``, one row a block: ids, vectors and floors end to end.
+
+    A leaf's blocks are counted first. There is one count a leaf, and the tree has at most one leaf for a few
+    vectors of its bounded sample.
+    """
+    blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    kind = np.float32 if rows.schema["vector"].dataType.simpleString() == "array<float>" else np.float64
 
     def pack(group: pa.Table) -> pa.Table:
-        ids, values = group["vec_id"].to_numpy(), _matrix(group["vector"], width)
+        ids, vectors, floors = group["vec_id"].to_numpy(), _matrix(group["vector"], width), group["floor"].to_numpy()
         if hide_after is not None:
-            shown = _not_hidden(ids, values, hide_after)
-            ids, values = ids[shown], values[shown]
-        return pa.table({"leaf": group["leaf"][:1], "block": group["block"][:1], ids_name: [ids.tobytes()], values_name: [values.tobytes()]})
+            shown = _not_hidden(ids, vectors, hide_after)
+            ids, vectors, floors = ids[shown], vectors[shown], floors[shown]
+        packed = [[x.tobytes()] for x in (ids, vectors.astype(kind), floors)]
+        return pa.table([group["leaf"][:1], group["block"][:1], group["blocks"][:1], *packed], ["leaf", "block", "blocks", "ids", "vectors", "floors"])
+
+    placed = rows.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    return cut_lineage(placed.groupBy("leaf", "block").applyInArrow(
+        pack, "leaf long, block int, blocks int, ids binary, vectors binary, floors binary"), "packed_vectors")
+
+
+def _searched(queries: DataFrame, leaves: DataFrame, width: int, k: int) -> DataFrame:
+    """The nearest vectors of packed queries in the leaves they visit, if not below a query's floor.
+
+    Each pair of a query block and a vector block of the same leaf is searched in one step.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                query_ids, ids = (np.frombuffer(batch[c][row].as_buffer(), np.int64) for c in ("query_ids", "ids"))
+                wanted, vectors = (_unpacked(batch[c][row].as_buffer(), width, len(i)) for c, i in (("queries", query_ids), ("vectors", ids)))
+                q, c, scores = nearest_of(query_ids, wanted, ids, vectors, k)
+                near = scores >= np.frombuffer(batch["floors"][row].as_buffer())[q]
+                yield pa.RecordBatch.from_arrays([pa.array(x[near]) for x in (query_ids[q], ids[c], scores)], ["query_id", "vec_id", "score"])
 
-    return vectors.groupBy("leaf", "block").applyInArrow(pack, f"leaf long, block int, {ids_name} binary, {values_name} binary")
+    # Both sides name the pair of blocks, so that a leaf with many of them is spread over tasks.
+    count = F.broadcast(leaves.select("leaf", F.col("blocks").alias("others")).distinct())
+    query_count = F.broadcast(queries.select("leaf", F.col("blocks").alias("others")).distinct())
+    every = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
+    left = queries.join(count, "leaf").select(
+        "leaf", F.col("block").alias("query_block"), every.alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "floors")
+    right = leaves.join(query_count, "leaf").select("leaf", every.alias("query_block"), "block", "ids", "vectors")
+    return left.join(right, ["leaf", "block", "query_block"]).select("query_ids", "queries", "floors", "ids", "vectors").mapInArrow(
+        search, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", "vec_id", "score").withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def nearest_in_tree(queries: DataFrame, candidates: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:
@@ -196,8 +241,8 @@ def nearest_in_tree(queries: DataFrame, candidates: DataFrame, k: int = 20, reca
 
     The tree is fitted on a sample of at most ``SAMPLE_BYTES``; every candidate is placed in a leaf of it. The
     exact neighbours of ``CALIBRATION_QUERIES`` queries tell how many leaves to visit so that ``recall`` of
-    them are found. Leaves and the queries that visit them are searched in blocks, each pair in one step,
-    so a leaf with very many vectors is spread over tasks.
+    them are found. Visits widen ring by ring, best leaves first; from the second ring on only
+    candidates count that reach the query's ``k``-th best score so far.
     """
     candidates = candidates.select("vec_id", "vector").where(usable(F.col("vector")))
     queries = queries.select("vec_id", "vector").where(usable(F.col("vector")))
@@ -216,49 +261,37 @@ def nearest_in_tree(queries: DataFrame, candidates: DataFrame, k: int = 20, reca
     placed = cut_lineage(candidates.mapInArrow(place, f"vec_id long, vector {kind}, leaf long"), "placed_vectors")
     visits = leaves_to_visit(tree, queries, placed, k, recall)
     sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, leaves = [], []
-            for row, order in enumerate(tree.best_leaves(_matrix(batch["vector"], width))):
-                seen = 0
-                for visited, leaf in enumerate(order):
-                    if visited >= visits and seen > k:
-                        break
-                    seen += sizes.get(leaf, 0)
-                    rows.append(row)
-                    leaves.append(leaf)
-            for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // 10_000):
-                taken = batch.take(pa.array(np.array(rows, np.int64)[part]))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.array(leaves, np.int64)[part])], [*batch.schema.names, "leaf"])
-
-    def in_blocks(rows: DataFrame, size: int, counts: DataFrame) -> DataFrame:
-        blocks = counts.select("leaf", F.ceil(F.col("count") / size).cast("int").alias("blocks"))
-        return rows.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-
-    # Counts have one row a leaf, and the tree has at most one leaf for a few vectors of the bounded sample.
-    visiting = cut_lineage(queries.mapInArrow(visit, f"vec_id long, vector {kind}, leaf long"), "visits")
-    candidate_counts, query_counts = placed.groupBy("leaf").count(), visiting.groupBy("leaf").count()
-    query_blocks = query_counts.select("leaf", F.ceil(F.col("count") / QUERY_BLOCK).cast("int").alias("others"))
-    candidate_blocks = candidate_counts.select("leaf", F.ceil(F.col("count") / CANDIDATE_BLOCK).cast("int").alias("others"))
-    right = _packed(in_blocks(placed, CANDIDATE_BLOCK, candidate_counts), ("ids", "vectors"), width, hide_after=k)
-    left = _packed(in_blocks(visiting, QUERY_BLOCK, query_counts), ("query_ids", "queries"), width)
-    every = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
-    right = right.join(F.broadcast(query_blocks), "leaf").withColumn("query_block", every).drop("others")
-    left = left.withColumnRenamed("block", "query_block").join(F.broadcast(candidate_blocks), "leaf").withColumn("block", every).drop("others")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                query_ids, ids = (np.frombuffer(batch[c][row].as_buffer(), np.int64) for c in ("query_ids", "ids"))
-                wanted, vectors = (np.frombuffer(batch[c][row].as_buffer()).reshape(-1, width) for c in ("queries", "vectors"))
-                q, c, scores = nearest_of(query_ids, wanted, ids, vectors, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[c]), pa.array(scores)], ["query_id", "vec_id", "score"])
-
-    found = left.join(right, ["leaf", "block", "query_block"]).select("query_ids", "queries", "ids", "vectors").mapInArrow(
-        search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    leaves = _packed(placed.withColumn("floor", F.lit(0.0)), CANDIDATE_BLOCK, width, hide_after=k)
+
+    def ring(first: int, end: int):
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, visited = [], []
+                for row, order in enumerate(tree.best_leaves(_matrix(batch["vector"], width))):
+                    seen = 0
+                    for at, leaf in enumerate(order):
+                        if at >= end or at >= visits and seen > k:
+                            break
+                        seen += sizes.get(leaf, 0)
+                        if at >= first:
+                            rows.append(row)
+                            visited.append(leaf)
+                for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // 10_000):
+                    taken = batch.take(pa.array(np.array(rows, np.int64)[part]))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.array(visited, np.int64)[part])], [*batch.schema.names, "leaf"])
+
+        return visit
+
+    asking, best, first = queries.withColumn("floor", F.lit(-np.inf)), None, 0
+    while first < len(tree.leaves):
+        end = max(1, WIDER * first)
+        end = len(tree.leaves) if end >= visits else end
+        visiting = cut_lineage(asking.mapInArrow(ring(first, end), f"vec_id long, vector {kind}, floor double, leaf long"), "visits")
+        found = _searched(_packed(visiting, QUERY_BLOCK, width), leaves, width, k)
+        best = cut_lineage(_best(found if best is None else found.unionByName(best.drop("rank")), k), "nearest")
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        asking, first = queries.join(floors, "vec_id", "left").select("vec_id", "vector", F.coalesce("floor", F.lit(-np.inf)).alias("floor")), end
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def neighbouring_embeddings(spark: SparkSession, root: str) -> DataFrame:
