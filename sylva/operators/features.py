@@ -49,9 +49,10 @@ def impervious_rule(shots: DataFrame, grids: DataFrame, cover_pixels: DataFrame)
                     (pct <= IMPERVIOUS_MAX_PCT).alias("keep"))
 
 
-def builtup_rule(shots: DataFrame, grids: DataFrame, cover_pixels: DataFrame) -> DataFrame:
+def builtup_rule(shots: DataFrame, grids: DataFrame, cover_pixels: DataFrame,
+                 keys: tuple[str, ...] = ("aoi_id", "shot_id")) -> DataFrame:
     """``wc_class`` at each shot (0 off-grid) and ``keep`` unless built-up."""
-    keys = ["aoi_id", "shot_id"]
+    keys = list(keys)
     v = cover_at_points(shots, grids, cover_pixels, "landcover", keys)
     wc = F.coalesce(F.col("class_value"), F.lit(0))
     return v.select(*keys, wc.cast("int").alias("wc_class"), (wc != BUILT_UP_CLASS).alias("keep"))
@@ -157,20 +158,23 @@ def feature_table(shots: DataFrame, boxes: DataFrame, grids: DataFrame, stack: D
     return df.where("keep").select("aoi_id", "shot_id", "rh98", *FEATURES, "filter_name")
 
 
-def training_shots(shots: DataFrame, grids: DataFrame, stack: DataFrame, cover_pixels: DataFrame) -> DataFrame:
+def training_shots(shots: DataFrame, grids: DataFrame, stack: DataFrame, cover_pixels: DataFrame,
+                   keys: tuple[str, ...] = ("aoi_id", "shot_id")) -> DataFrame:
     """Every shot with the 19 features of its place, so that each one can be fitted and scored.
 
+    ``keys`` tell the rows of ``shots`` apart. ``stack`` needs the pixels under the shots only.
+
     A layer value that is missing or invalid at a shot (off the grid, under cloud) is filled with the
     area's mean over its other shots, or 0 if none has one.
     """
     layers = [c for c in FEATURES if c not in ("latitude", "longitude", "wc_class")]
     placed = optical_pixel_of(shots, grids).join(stack.select(*R.PIXEL_KEY, *layers), R.PIXEL_KEY, "left")
-    cover = builtup_rule(shots, grids, cover_pixels).select("aoi_id", "shot_id", F.col("wc_class").cast("double"))
+    cover = builtup_rule(shots, grids, cover_pixels, keys).select(*keys, F.col("wc_class").cast("double"))
     valid = {c: F.when(features_valid([c]), F.col(c).cast("double")) for c in layers}
     means = placed.groupBy("aoi_id").agg(*(F.avg(v).alias("mean_" + c) for c, v in valid.items()))
-    filled = placed.join(cover, ["aoi_id", "shot_id"]).join(means, "aoi_id")
+    filled = placed.join(cover, list(keys)).join(means, "aoi_id")
     features = [F.coalesce(valid[c], "mean_" + c, F.lit(0.0)).alias(c) if c in valid else F.col(c) for c in FEATURES]
-    return filled.select("aoi_id", "shot_id", "rh98", *features)
+    return filled.select(*keys, "rh98", *features)
 
 
 def with_split(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sylva.functions.columns import clip
 from sylva.functions.stats import finish_regression, regression_aggs
 from sylva.operators.features import FEATURES, features_valid
+from sylva.session import run_folder
 
 # Forest: 100 trees, depth up to 20, at least 20 shots per leaf, every feature at each split.
 # Node ids are cached between levels because the trees are deep.
@@ -37,8 +38,13 @@ MIN_TRAINING_SHOTS = 50
 # Upper bound on Spark jobs submitted at once by concurrent fits.
 MAX_CONCURRENT_FITS = 16
 # Training rows per task of a fit: tree statistics are aggregated per partition each level,
-# so an area's rows are spread over about n / 2000 tasks (at most the default parallelism).
+# so an area's rows are spread over about n / 2000 tasks. The number depends on the rows alone,
+# as each task draws its own samples.
 FIT_ROWS_PER_TASK = 2000
+MAX_FIT_TASKS = 256
+# Heights are fitted in steps of 1/128 m, far below the precision of a shot. Sums of such steps
+# and of their squares are exact, so they do not depend on the order in which tasks end.
+HEIGHT_STEPS = 128
 
 
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:
@@ -66,15 +72,26 @@ def fit(train: DataFrame, estimator=None, features: list[str] = FEATURES, n_rows
     """Fit assembler plus estimator on rows whose features are all valid.
 
     With ``n_rows`` (the rows of ``train``, when known) the rows are first spread over
-    tasks of about ``FIT_ROWS_PER_TASK`` rows each.
+    tasks of about ``FIT_ROWS_PER_TASK`` rows each and put in order, so that the same rows
+    give the same model however they come.
     """
     rows = train.where(features_valid(features))
     if n_rows:
-        cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
-        rows = rows.repartition(min(cap, max(1, -(-n_rows // FIT_ROWS_PER_TASK))))
+        rows = in_fixed_order(rows, min(MAX_FIT_TASKS, -(-n_rows // FIT_ROWS_PER_TASK)), features)
     return Pipeline(stages=[assembler(features), estimator or forest()]).fit(rows)
 
 
+def in_fixed_order(rows: DataFrame, tasks: int, features: list[str] = FEATURES, label: str = "rh98") -> DataFrame:
+    """Shots dealt to ``tasks`` partitions and sorted by their ids, without rounding noise.
+
+    Features lose what is beyond single precision, the label what is below ``HEIGHT_STEPS``.
+    """
+    keys = [c for c in ("aoi_id", "shot_id", "copy") if c in rows.columns]
+    steady = {c: F.col(c).cast("float").cast("double") for c in features}
+    return (rows.withColumns(steady | {label: F.round(F.col(label) * HEIGHT_STEPS) / HEIGHT_STEPS})
+            .repartition(tasks, *keys).sortWithinPartitions(*keys))
+
+
 def predict(model: PipelineModel, df: DataFrame, out: str = "predicted") -> DataFrame:
     """Add ``out``; rows with an invalid feature are scored on zeros and then set to NULL."""
     valid = features_valid()
@@ -137,13 +154,31 @@ def fit_per_area(df: DataFrame, estimator_fn) -> dict[int, PipelineModel]:
     return dict(zip(ids, models))
 
 
+def per_area(areas: list[int], rows: DataFrame, of_area, schema: str) -> DataFrame:
+    """The rows that ``of_area(aoi_id, its rows)`` returns for each area, with the columns of ``schema``.
+
+    Every area is its own job, which writes its own files; the result reads them as one table. So
+    no plan grows with the number of areas. Where ``rows`` was written by ``aoi_id``, each job
+    reads only its area's files.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, "stages/per_area")
+    if not areas:
+        return spark.createDataFrame([], schema)
+
+    def write(area: int) -> None:
+        result = of_area(area, rows.where(F.col("aoi_id") == area))
+        result.drop("aoi_id").write.parquet(f"{folder}/aoi_id={area}")
+
+    run_concurrently(spark, write, areas)
+    read = spark.read.schema(schema).parquet(folder)
+    return read.select(spark.createDataFrame([], schema).columns)
+
+
 def score_per_area(models: dict[int, PipelineModel], df: DataFrame, out: str = "predicted") -> DataFrame:
-    """Union of each area's rows scored by that area's model; no rows without models."""
-    parts = [predict(m, df.where(F.col("aoi_id") == a), out) for a, m in models.items()]
-    result = df.where(F.lit(False)).withColumn(out, F.lit(None).cast("double"))
-    for p in parts:
-        result = result.unionByName(p)
-    return result
+    """Each area's rows scored by that area's model; no rows without models."""
+    columns = ", ".join(f"`{n}` {t}" for n, t in [*((n, t) for n, t in df.dtypes if n not in FEATURES), *((f, "double") for f in FEATURES if f in df.columns), (out, "double")])
+    return per_area(sorted(models), df, lambda a, rows: predict(models[a], rows, out), columns)
 
 
 def holdout_metrics(scored: DataFrame, keys: list[str], label: str = "rh98", pred: str = "predicted") -> DataFrame:

@@ -257,6 +257,12 @@ def target_centres(grids: DataFrame, product: str = "optical") -> DataFrame:
     return with_centres(px).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
 
 
+def centres_of(pixels: DataFrame, grids: DataFrame) -> DataFrame:
+    """As ``target_centres``, but only for the given pixels (``grid_id, px_row, px_col``)."""
+    g = grids.select("grid_id", "aoi_id", "epsg", "a", "b", "c", "d", "e", "f")
+    return with_centres(pixels.select(*PIXEL_KEY).join(g, "grid_id")).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
+
+
 def with_lonlat(centres: DataFrame) -> DataFrame:
     return grid_to_lonlat(centres, "x", "y", "epsg", "lon", "lat")
 
@@ -271,16 +277,10 @@ def _source_xy(df: DataFrame) -> DataFrame:
               .drop("_lon", "_lat", "_sx", "_sy"))
 
 
-def warp_bilinear(centres: DataFrame, source: DataFrame, source_grids: DataFrame, bands: list[str]) -> DataFrame:
-    """Bilinear resampling of ``source`` bands at target pixel centres of the same area.
-
-    The source position is ``u = (x - c) / a - 0.5``, ``v = (y - f) / e - 0.5``; the output
-    is the weighted mean of the up to four neighbouring source pixels that exist and hold a
-    value, weights ``(1 - |du|)(1 - |dv|)``; NULL when none does.
-    """
+def _bilinear_taps(centres: DataFrame, source_grids: DataFrame) -> DataFrame:
+    """The four source pixels around each target centre (``s_grid_id, sr, sc``) and their weights ``w``."""
     sg = prefixed(source_grids, "s_", ["grid_id", "aoi_id", "epsg", "a", "c", "e", "f"])
-    df = centres.join(sg, F.col("aoi_id") == F.col("s_aoi_id"))
-    df = _source_xy(df)
+    df = _source_xy(centres.join(sg, F.col("aoi_id") == F.col("s_aoi_id")))
     u = (F.col("sx") - F.col("s_c")) / F.col("s_a") - 0.5
     v = (F.col("sy") - F.col("s_f")) / F.col("s_e") - 0.5
     df = df.select(*PIXEL_KEY, "s_grid_id", u.alias("u"), v.alias("v"))
@@ -290,7 +290,23 @@ def warp_bilinear(centres: DataFrame, source: DataFrame, source_grids: DataFrame
     sc = F.col("u0") + F.col("t.dc")
     sr = F.col("v0") + F.col("t.dr")
     w = (1 - F.abs(F.col("u") - sc)) * (1 - F.abs(F.col("v") - sr))
-    t = t.select(*PIXEL_KEY, "s_grid_id", sr.alias("sr"), sc.alias("sc"), w.alias("w"))
+    return t.select(*PIXEL_KEY, "s_grid_id", sr.alias("sr"), sc.alias("sc"), w.alias("w"))
+
+
+def pixels_around(centres: DataFrame, source_grids: DataFrame) -> DataFrame:
+    """The source pixels that ``warp_bilinear`` reads for these centres."""
+    return _bilinear_taps(centres, source_grids).select(
+        F.col("s_grid_id").alias("grid_id"), F.col("sr").alias("px_row"), F.col("sc").alias("px_col")).distinct()
+
+
+def warp_bilinear(centres: DataFrame, source: DataFrame, source_grids: DataFrame, bands: list[str]) -> DataFrame:
+    """Bilinear resampling of ``source`` bands at target pixel centres of the same area.
+
+    The source position is ``u = (x - c) / a - 0.5``, ``v = (y - f) / e - 0.5``; the output
+    is the weighted mean of the up to four neighbouring source pixels that exist and hold a
+    value, weights ``(1 - |du|)(1 - |dv|)``; NULL when none does.
+    """
+    t = _bilinear_taps(centres, source_grids)
     src = source.select(F.col("grid_id").alias("s_grid_id"), F.col("px_row").alias("sr"),
                         F.col("px_col").alias("sc"), *bands)
     j = t.join(src, ["s_grid_id", "sr", "sc"], "left")

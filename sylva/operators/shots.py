@@ -130,19 +130,23 @@ def augment(shots: DataFrame, multiplier: int = 3, seed: int = 42, min_shots: in
     n = base.count()
     m = multiplier if n >= min_shots else 0
     exploded = base.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(m))))
-    exploded = exploded.withColumn("copy", F.col("copy").cast("int"))
-    synth = F.col("copy") > 0
+    return jittered(exploded, seed, position_sd, height_sd).select(
+        "shot_id", "copy", "synthetic", "latitude", "longitude", "rh98",
+        F.when(F.col("synthetic"), F.lit(None).cast("int")).otherwise(F.col("beam")).alias("beam"))
+
+
+def jittered(copies: DataFrame, seed: int = 42, position_sd: float = 0.001, height_sd: float = 0.15) -> DataFrame:
+    """Move and rescale the rows whose ``copy`` is above 0 and flag them as ``synthetic``.
+
+    Each coordinate moves by N(0, position_sd) degrees and the height is scaled by 1 + N(0, height_sd).
+    """
     key = ("shot_id", "copy", F.lit(str(seed)))
-    return exploded.select(
-        "shot_id", "copy", synth.alias("synthetic"),
-        F.when(synth, F.col("latitude") + position_sd * draws.normal(*key, F.lit("lat")))
-         .otherwise(F.col("latitude")).alias("latitude"),
-        F.when(synth, F.col("longitude") + position_sd * draws.normal(*key, F.lit("lon")))
-         .otherwise(F.col("longitude")).alias("longitude"),
-        F.when(synth, F.col("rh98") * (1 + height_sd * draws.normal(*key, F.lit("rh98"))))
-         .otherwise(F.col("rh98")).alias("rh98"),
-        F.when(synth, F.lit(None).cast("int")).otherwise(F.col("beam")).alias("beam"),
-    )
+    synth = F.col("copy") > 0
+    return copies.withColumns({
+        "synthetic": synth,
+        "latitude": F.when(synth, F.col("latitude") + position_sd * draws.normal(*key, F.lit("lat"))).otherwise(F.col("latitude")),
+        "longitude": F.when(synth, F.col("longitude") + position_sd * draws.normal(*key, F.lit("lon"))).otherwise(F.col("longitude")),
+        "rh98": F.when(synth, F.col("rh98") * (1 + height_sd * draws.normal(*key, F.lit("rh98")))).otherwise(F.col("rh98"))})
 
 
 def beam_tracks(shots: DataFrame) -> DataFrame:

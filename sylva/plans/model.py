@@ -45,7 +45,7 @@ class Workspace:
     def shots(self) -> DataFrame:
         """Distinct good shots inside each raster area's box."""
         good = S.good_rows(self.t.lidar_shots, ["shot_id", "latitude", "longitude", "rh98"])
-        return A.shots_in_boxes(good, self.boxes).select("aoi_id", "shot_id", "latitude", "longitude", "rh98")
+        return cut_lineage(A.shots_in_boxes(good, self.boxes).select("aoi_id", "shot_id", "latitude", "longitude", "rh98"), "area_shots")
 
     @cached_property
     def composite(self) -> DataFrame:
@@ -58,11 +58,31 @@ class Workspace:
 
     @cached_property
     def stack(self) -> DataFrame:
-        radar = R.warp_bilinear(self.centres.drop("lon", "lat"), RP.radar_layer(self.spark, self.root),
-                                R.grids_of(self.grids, "radar"), ["vv", "vh"])
-        terrain = R.terrain_fill(self.grids, RP.dem_terrain(self.spark, self.root), self.centres)
-        cover = R.warp_nearest(self.grids, self.t.cover_pixels, self.centres)
-        return cut_lineage(FE.layer_stack(self.grids, self.composite, radar, terrain, cover, self.centres))
+        """Every optical pixel with its layers."""
+        return self._layers(self.centres, self.composite, RP.radar_layer(self.spark, self.root))
+
+    def layers_under(self, points: DataFrame) -> DataFrame:
+        """The stack's rows for the pixels that hold a point (``aoi_id, longitude, latitude``).
+
+        Composites and warps are computed for those pixels alone, unless the whole stack is there already.
+        """
+        if "stack" in vars(self):
+            return self.stack
+        wanted = FE.optical_pixel_of(points.select("aoi_id", "longitude", "latitude"), self.grids).where("on_grid")
+        wanted = cut_lineage(wanted.select(*R.PIXEL_KEY).distinct(), "wanted_pixels")
+        centres = R.with_lonlat(R.centres_of(wanted, self.grids))
+        around = R.pixels_around(centres.drop("lon", "lat"), R.grids_of(self.grids, "radar"))
+        return self._layers(centres, RP.optical_composite(self.spark, self.root, wanted),
+                            RP.radar_layer(self.spark, self.root, around))
+
+    def _layers(self, centres: DataFrame, composite: DataFrame, radar: DataFrame) -> DataFrame:
+        warped = R.warp_bilinear(centres.drop("lon", "lat"), radar, R.grids_of(self.grids, "radar"), ["vv", "vh"])
+        terrain = R.terrain_fill(self.grids, RP.dem_terrain(self.spark, self.root), centres)
+        cover = R.warp_nearest(self.grids, self.t.cover_pixels, centres)
+        layers = FE.layer_stack(self.grids, composite, warped, terrain, cover, centres)
+        # Laid out by area and tile: scoring an area reads no other area's files.
+        tile = [F.floor(F.col(c) / R.TILE) for c in ("px_row", "px_col")]
+        return cut_lineage(layers.repartition("aoi_id", *tile), "layers", by="aoi_id")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -70,12 +90,12 @@ class Workspace:
 
     @cached_property
     def features(self) -> DataFrame:
-        return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.stack, self.t.cover_pixels))
+        return cut_lineage(FE.feature_table(self.shots, self.boxes, self.grids, self.layers_under(self.shots), self.t.cover_pixels))
 
     @cached_property
     def training(self) -> DataFrame:
         """Every good shot of each area with its features."""
-        return cut_lineage(FE.training_shots(self.shots, self.grids, self.stack, self.t.cover_pixels))
+        return cut_lineage(FE.training_shots(self.shots, self.grids, self.layers_under(self.shots), self.t.cover_pixels))
 
     @cached_property
     def forests(self) -> dict[int, PipelineModel]:
@@ -185,7 +205,8 @@ def height_map(w: Workspace, models: dict[int, PipelineModel]) -> DataFrame:
 
 def whole_height_map(w: Workspace) -> DataFrame:
     """Height per optical pixel of every area; NULL all over an area without a shot to learn from."""
-    unmapped = w.stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
+    stack = w.stack  # built first, so that the training rows can take their layers from it
+    unmapped = stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
         *R.PIXEL_KEY, "aoi_id", F.lit(None).cast("double").alias("height"))
     return height_map(w, w.forests).unionByName(unmapped)
 
@@ -214,55 +235,47 @@ def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None
     """Save each area's forest, reload it, and score its shots with both copies."""
     w = Workspace(spark, root)
     model_dir = model_dir or run_folder(spark, "model_roundtrip")
-    out = None
-    enough = set(MO.area_counts(w.training, MO.MIN_TRAINING_SHOTS))
-    for a, m in ((a, m) for a, m in w.forests.items() if a in enough):
-        path = f"{model_dir}/aoi_id={a}"
-        m.write().overwrite().save(path)
-        loaded = PipelineModel.load(path)
-        rows = w.training.where(F.col("aoi_id") == a)
-        before = MO.predict(m, rows, "predicted_before").select("aoi_id", "shot_id", "predicted_before")
-        after = MO.predict(loaded, rows, "predicted_after").select("shot_id", "predicted_after")
-        part = before.join(after, "shot_id")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "aoi_id bigint, shot_id bigint, predicted_before double, predicted_after double")
-    return out.select("aoi_id", "shot_id", "predicted_before", "predicted_after")
+
+    def both(area: int, rows: DataFrame) -> DataFrame:
+        path = f"{model_dir}/aoi_id={area}"
+        w.forests[area].write().overwrite().save(path)
+        before = MO.predict(w.forests[area], rows, "predicted_before")
+        return MO.predict(PipelineModel.load(path), before, "predicted_after").select("shot_id", "predicted_before", "predicted_after")
+
+    enough = MO.area_counts(w.training, MO.MIN_TRAINING_SHOTS)
+    return MO.per_area(sorted(enough), w.training, both,
+                       "aoi_id bigint, shot_id bigint, predicted_before double, predicted_after double")
 
 
 def prediction_intervals(spark: SparkSession, root: str, p: float = 95.0) -> DataFrame:
     """Mean and central ``p`` % interval of the forest's tree predictions per training shot."""
     w = Workspace(spark, root)
-    out = None
-    for a, m in w.forests.items():
-        rows = w.training.where(F.col("aoi_id") == a)
-        part = MO.member_array(m, rows).select("aoi_id", "shot_id", *MO.interval_columns("members", p))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "aoi_id bigint, shot_id bigint, mean double, lower double, upper double")
-    return out
+    return MO.per_area(
+        sorted(w.forests), w.training,
+        lambda a, rows: MO.member_array(w.forests[a], rows).select("shot_id", *MO.interval_columns("members", p)),
+        "aoi_id bigint, shot_id bigint, mean double, lower double, upper double")
 
 
 def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Mean, spread and 5th/95th percentile of tree predictions per optical pixel, stored as
     a four-band tiled map; pixels with an invalid feature are NULL."""
     w = Workspace(spark, root)
-    out = None
-    for a, m in w.forests.items():
-        px = w.stack.where(F.col("aoi_id") == a)
-        valid = FE.features_valid()
-        filled = px.withColumn("_valid", valid)
+    stack = w.stack  # built first, so that the training rows can take their layers from it
+    bands = ["mean", "std", "p05", "p95"]
+
+    def members(area: int, pixels: DataFrame) -> DataFrame:
+        filled = pixels.withColumn("_valid", FE.features_valid())
         for c in FE.FEATURES:
             filled = filled.withColumn(c, F.when(F.col("_valid"), F.col(c).cast("double")).otherwise(F.lit(0.0)))
-        mem = MO.member_array(m, filled)
         arr = F.col("members")
-        part = mem.select(*R.PIXEL_KEY, *[F.when(F.col("_valid"), e).alias(n) for n, e in (
-            ("mean", MO.array_mean(arr)), ("std", MO.array_std_pop(arr)),
-            ("p05", MO.sorted_percentile(arr, 5.0)), ("p95", MO.sorted_percentile(arr, 95.0)))])
-        out = part if out is None else out.unionByName(part)
-    unmapped = w.stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
-        *R.PIXEL_KEY, *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "p05", "p95")])
-    out = unmapped if out is None else out.unionByName(unmapped)
+        values = [MO.array_mean(arr), MO.array_std_pop(arr), MO.sorted_percentile(arr, 5.0), MO.sorted_percentile(arr, 95.0)]
+        return MO.member_array(w.forests[area], filled).select(
+            *R.PIXEL_KEY, *[F.when(F.col("_valid"), v).alias(b) for b, v in zip(bands, values)])
+
+    out = MO.per_area(sorted(w.forests), stack, members, "grid_id string, px_row int, px_col int, aoi_id bigint, "
+                      + ", ".join(f"{b} double" for b in bands)).drop("aoi_id")
+    out = out.unionByName(stack.where(~F.col("aoi_id").isin(list(w.forests))).select(
+        *R.PIXEL_KEY, *[F.lit(None).cast("double").alias(b) for b in bands]))
     folder = folder or run_folder(spark, "uncertainty_map")
     R.write_raster(out, R.grids_of(w.grids, "optical"), folder)
     pixels, _ = R.read_raster(spark, folder)
@@ -286,17 +299,17 @@ def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFra
     if not pairs:
         return None
 
-    def held_out(pair):
+    folder = run_folder(rows.sparkSession, "stages/folds")
+
+    def held_out(pair) -> None:
         a, k = pair
         area = rows.where(F.col("aoi_id") == a)
         model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params), n_rows=totals[a] - sizes[pair])
-        return MO.predict(model, area.where(F.col(fold_col) == k))
+        scored = MO.predict(model, area.where(F.col(fold_col) == k)).select("aoi_id", F.col(fold_col).alias("fold"), "rh98", "predicted")
+        scored.write.parquet(f"{folder}/part={a}-{k}")
 
-    parts = MO.run_concurrently(rows.sparkSession, held_out, pairs)
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return scored
+    MO.run_concurrently(rows.sparkSession, held_out, pairs)
+    return rows.sparkSession.read.parquet(folder).drop("part")
 
 
 def kfold_cv(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:

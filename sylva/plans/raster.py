@@ -16,16 +16,21 @@ def _grids(t: Tables) -> DataFrame:
     return t.raster_grids
 
 
-def optical_composite(spark: SparkSession, root: str) -> DataFrame:
-    """The median composite of every optical grid (not stored)."""
+def _only(pixels: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return pixels if wanted is None else pixels.join(wanted.select(*R.PIXEL_KEY), R.PIXEL_KEY, "left_semi")
+
+
+def optical_composite(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The median composite of every optical grid, or of its ``wanted`` pixels (not stored)."""
     t = Tables(spark, root)
     used = R.optical_scenes_used(t.optical_pixels, t.scenes)
-    return R.median_composite(t.optical_pixels, used)
+    return R.median_composite(_only(t.optical_pixels, wanted), used)
 
 
-def radar_layer(spark: SparkSession, root: str) -> DataFrame:
+def radar_layer(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The median backscatter of every radar grid, or of its ``wanted`` pixels."""
     t = Tables(spark, root)
-    return R.radar_composite(t.radar_pixels, R.radar_scenes_used(t.radar_pixels, t.scenes))
+    return R.radar_composite(_only(t.radar_pixels, wanted), R.radar_scenes_used(t.radar_pixels, t.scenes))
 
 
 def dem_masked(spark: SparkSession, root: str) -> DataFrame:

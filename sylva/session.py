@@ -74,16 +74,20 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
-def cut_lineage(df, name: str = "stage"):
+def cut_lineage(df, name: str = "stage", by: str | None = None):
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return the
     frame read back from it.
 
     Used after expensive stages that feed several consumers (composites, feature tables),
     so executor loss replays from the written table instead of from the raw tables. One
     write job computes the stage once (a reliable RDD checkpoint would compute it twice),
-    and readers of the table get column pruning and filter pushdown.
+    and readers of the table get column pruning and filter pushdown. With ``by`` each value of
+    that column gets files of its own, and a filter on it reads no others.
     """
     spark = df.sparkSession
     path = run_folder(spark, f"stages/{name}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    df.write.partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
