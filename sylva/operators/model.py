@@ -154,7 +154,7 @@ def fit_per_area(df: DataFrame, estimator_fn) -> dict[int, PipelineModel]:
     return dict(zip(ids, models))
 
 
-def per_area(areas: list[int], rows: DataFrame, of_area, schema: str) -> DataFrame:
+def per_area(areas: list[int], rows: DataFrame, of_area, schema: str, folder: str | None = None) -> DataFrame:
     """The rows that ``of_area(aoi_id, its rows)`` returns for each area, with the columns of ``schema``.
 
     Every area is its own job, which writes its own files; the result reads them as one table. So
@@ -162,7 +162,7 @@ def per_area(areas: list[int], rows: DataFrame, of_area, schema: str) -> DataFra
     reads only its area's files.
     """
     spark = rows.sparkSession
-    folder = run_folder(spark, "stages/per_area")
+    folder = folder or run_folder(spark, "stages/per_area")
     if not areas:
         return spark.createDataFrame([], schema)
 
@@ -177,7 +177,8 @@ def per_area(areas: list[int], rows: DataFrame, of_area, schema: str) -> DataFra
 
 def score_per_area(models: dict[int, PipelineModel], df: DataFrame, out: str = "predicted") -> DataFrame:
     """Each area's rows scored by that area's model; no rows without models."""
-    columns = ", ".join(f"`{n}` {t}" for n, t in [*((n, t) for n, t in df.dtypes if n not in FEATURES), *((f, "double") for f in FEATURES if f in df.columns), (out, "double")])
+    kinds = {n: "double" if n in FEATURES else t for n, t in df.dtypes} | {out: "double"}
+    columns = ", ".join(f"`{n}` {t}" for n, t in kinds.items())
     return per_area(sorted(models), df, lambda a, rows: predict(models[a], rows, out), columns)
 
 

@@ -257,6 +257,27 @@ def target_centres(grids: DataFrame, product: str = "optical") -> DataFrame:
     return with_centres(px).select(*PIXEL_KEY, "aoi_id", "epsg", "x", "y")
 
 
+def written_centres(grids: DataFrame, product: str = "optical") -> DataFrame:
+    """Every pixel centre of the ``product`` grids, also in degrees, as a written table.
+
+    Grids are small and their pixels are not, which the planner can only tell from a table's size. So it joins
+    other grids to these pixels without sending the pixels to every task.
+    """
+    return cut_lineage(with_lonlat(target_centres(grids, product)), "centres")
+
+
+def edge_corners(grids: DataFrame) -> DataFrame:
+    """The corners of the pixels along each grid's outer edge, in map coordinates."""
+    zero = F.lit(0).cast("int")
+    rows, cols = F.sequence(zero, F.col("height")), F.sequence(zero, F.col("width"))
+    at = lambda r, c: F.struct(r.alias("r"), c.alias("c"))
+    edge = F.concat(F.transform(rows, lambda r: at(r, zero)), F.transform(rows, lambda r: at(r, F.col("width"))),
+                    F.transform(cols, lambda c: at(zero, c)), F.transform(cols, lambda c: at(F.col("height"), c)))
+    return grids.withColumn("at", F.explode(edge)).select(
+        "grid_id", "aoi_id", "epsg", (F.col("c") + F.col("at.c") * F.col("a") + F.col("at.r") * F.col("b")).alias("x"),
+        (F.col("f") + F.col("at.c") * F.col("d") + F.col("at.r") * F.col("e")).alias("y"))
+
+
 def centres_of(pixels: DataFrame, grids: DataFrame) -> DataFrame:
     """As ``target_centres``, but only for the given pixels (``grid_id, px_row, px_col``)."""
     g = grids.select("grid_id", "aoi_id", "epsg", "a", "b", "c", "d", "e", "f")
@@ -350,7 +371,7 @@ def cover_lookup(points: DataFrame, grids: DataFrame, cover_pixels: DataFrame, p
 def warp_nearest(grids: DataFrame, cover_pixels: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """Land-cover class and impervious share carried onto every optical pixel by nearest
     pixel; 0 off-grid or absent, impervious above 100 counts as 0."""
-    centres = centres if centres is not None else with_lonlat(target_centres(grids))
+    centres = centres if centres is not None else written_centres(grids)
     keys = ["t_grid", "px_row", "px_col"]
     pts = centres.select(F.col("grid_id").alias("t_grid"), "px_row", "px_col", "aoi_id", "lon", "lat")
     wc = cover_lookup(pts, grids, cover_pixels, "landcover", "lon", "lat", keys)
@@ -370,7 +391,7 @@ def pixel_coords(grids: DataFrame, product: str = "optical") -> DataFrame:
 def terrain_fill(grids: DataFrame, dem_terrain: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """Elevation, slope and aspect at every optical pixel centre from its area's elevation
     tiles (first tile by grid_id holding a value); zeros, flagged, where an area has no tile."""
-    centres = centres if centres is not None else with_lonlat(target_centres(grids))
+    centres = centres if centres is not None else written_centres(grids)
     centres = centres.select(*PIXEL_KEY, "aoi_id", "lon", "lat")
     dem_grids = grids_of(grids, "dem")
     has_dem = dem_grids.select("aoi_id").distinct().withColumn("_has_dem", F.lit(True))

@@ -7,6 +7,7 @@ so several consumers reuse them and a lost executor replays from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.columns import nan_to_null
+from sylva.functions.stats import percentiles
 from sylva.operators import aoi as A
 from sylva.operators import features as FE
 from sylva.operators import metrics as M
@@ -22,6 +24,7 @@ from sylva.operators import raster as R
 from sylva.operators import shots as S
 from sylva.plans import raster as RP
 from sylva.session import cut_lineage, output_folder, run_folder
+from sylva.sources import store as ST
 from sylva.sources.tables import OPTICAL_BANDS, Tables
 
 
@@ -54,7 +57,7 @@ class Workspace:
     @cached_property
     def centres(self) -> DataFrame:
         """Every optical pixel centre in map coordinates and degrees, computed once."""
-        return cut_lineage(R.with_lonlat(R.target_centres(self.grids)))
+        return R.written_centres(self.grids)
 
     @cached_property
     def stack(self) -> DataFrame:
@@ -393,14 +396,13 @@ def map_height_report(spark: SparkSession, root: str, n_bins: int = 50) -> DataF
 def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
     """Each predicted map warped bilinearly onto a derived geographic grid, with its extent.
 
-    The geographic grid spans the lon/lat range of the map's pixel centres and keeps the
+    The geographic grid spans the lon/lat range of the map's outer edge and keeps the
     diagonal pixel count with square pixels.
     """
     w = Workspace(spark, root)
     hmap = whole_height_map(w)
     optical = R.grids_of(w.grids, "optical")
-    centres = R.with_lonlat(R.target_centres(w.grids)).select("grid_id", "aoi_id", "lon", "lat")
-    ext = centres.groupBy("grid_id", "aoi_id").agg(F.min("lon").alias("w"), F.max("lon").alias("e_"),
+    ext = R.with_lonlat(R.edge_corners(optical)).groupBy("grid_id", "aoi_id").agg(F.min("lon").alias("w"), F.max("lon").alias("e_"),
                                                   F.min("lat").alias("s"), F.max("lat").alias("n"))
     ext = ext.join(optical.select("grid_id", "height", "width"), "grid_id")
     diag = F.sqrt(F.col("height") * F.col("height") + F.col("width") * F.col("width"))
@@ -414,7 +416,7 @@ def warp_to_lonlat(spark: SparkSession, root: str) -> DataFrame:
                      F.greatest(F.ceil((F.col("e_") - F.col("w")) / res), F.lit(1)).cast("int").alias("width"),
                      F.lit(None).cast("double").alias("nodata"), "w", "e_", "s", "n")
     geo_grid = geo.drop("w", "e_", "s", "n")
-    warped = R.warp_bilinear(R.target_centres(geo_grid, "display"), hmap.select(*R.PIXEL_KEY, "height"),
+    warped = R.warp_bilinear(R.written_centres(geo_grid, "display").drop("lon", "lat"), hmap.select(*R.PIXEL_KEY, "height"),
                              optical, ["height"])
     extent = geo.select("grid_id", F.col("w").alias("west"), F.col("e_").alias("east"),
                         F.col("s").alias("south"), F.col("n").alias("north"))
@@ -430,63 +432,44 @@ def height_map_job(spark: SparkSession, root: str, out_dir: str | None = None) -
     as ``no_data``, areas with fewer than 50 cleaned shots as ``failed``; the others are
     trained with their requested algorithm on 80 % of their shots, scored on the other 20 %,
     and the same model maps every optical pixel.
-    Maps, models and one metadata record per area are written under ``out_dir`` in folders
-    keyed by area, so a rerun replaces an area's outputs.
+    Maps, models, rejected requests and one metadata record per area are written to a new folder,
+    which is then published under ``out_dir`` in place of the one before. So a rerun replaces all
+    outputs, those of areas that can no longer be mapped too.
     """
     w = Workspace(spark, root)
-    out_dir = out_dir or output_folder(spark, "height_map_job")
+    out_dir = out_dir or output_folder(spark, f"height_map_job/{ST.path_key(root)}")
+    run = f"{out_dir}/run_{uuid.uuid4().hex}"
     checked = A.validate_requests(w.t.aoi_requests)
-    checked.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(~F.col("accepted")).write.parquet(f"{run}/quarantine")
+    stack = w.stack  # built first, so that the training rows can take their layers from it
     areas = w.grids.select("aoi_id").distinct().join(checked, "aoi_id", "left")
     n_shots = w.shots.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n_shots"))
     n_clean = w.features.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n_clean"))
-    info = (areas.join(n_shots, "aoi_id", "left").join(n_clean, "aoi_id", "left")
+    info = {r.aoi_id: r for r in areas.join(n_shots, "aoi_id", "left").join(n_clean, "aoi_id", "left")
             .select("aoi_id", F.coalesce("accepted", F.lit(False)).alias("accepted"), "algorithm",
                     F.coalesce("n_shots", F.lit(0)).cast("bigint").alias("n_shots"),
-                    F.coalesce("n_clean", F.lit(0)).cast("bigint").alias("n_clean")).collect())
-    rows = []
-    for r in info:
-        status = ("rejected" if not r.accepted else "no_data" if r.n_shots == 0
-                  else "failed" if r.n_clean < MO.MIN_TRAINING_SHOTS else "ok")
-        rows.append((r.aoi_id, status, r.algorithm, r.n_shots))
-    summary = spark.createDataFrame(rows, "aoi_id bigint, status string, algorithm string, n_shots bigint")
-    ok = [(r[0], r[2]) for r in rows if r[1] == "ok"]
-    clean = {r.aoi_id: int(r.n_clean * 0.8) for r in info}
-
-    def map_area(item):
-        a, algo = item
+                    F.coalesce("n_clean", F.lit(0)).cast("bigint").alias("n_clean")).collect()}
+    status = {a: "rejected" if not r.accepted else "no_data" if r.n_shots == 0
+              else "failed" if r.n_clean < MO.MIN_TRAINING_SHOTS else "ok" for a, r in info.items()}
+    scores = {}
+
+    def map_area(a: int, pixels: DataFrame) -> DataFrame:
         area = FE.with_split(w.features.where(F.col("aoi_id") == a))
-        model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(algo), n_rows=clean[a])
-        metric = MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"])
-        model.write().overwrite().save(f"{out_dir}/models/aoi_id={a}")
-        hmap = height_map(w, {a: model})
-        hmap.write.mode("overwrite").parquet(f"{out_dir}/maps/aoi_id={a}")
-        return metric, spark.read.parquet(f"{out_dir}/maps/aoi_id={a}").withColumn("aoi_id", F.lit(a).cast("bigint"))
-
-    if ok:
-        w.stack  # built once here, before the per-area threads share it
-    done = MO.run_concurrently(spark, map_area, ok)
-    metrics, maps = [d[0] for d in done], [d[1] for d in done]
-    result = summary
-    if ok:
-        met = metrics[0]
-        for m in metrics[1:]:
-            met = met.unionByName(m)
-        mp = maps[0]
-        for m in maps[1:]:
-            mp = mp.unionByName(m)
-        stats = mp.groupBy("aoi_id").agg(F.count("height").alias("valid_pixels"), F.avg("height").alias("mean_height"),
-                                         F.max("height").alias("max_height"))
-        result = summary.join(met.select("aoi_id", "r2", "rmse"), "aoi_id", "left").join(stats, "aoi_id", "left")
-    else:
-        result = summary.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("r2", "double"), ("rmse", "double"), ("valid_pixels", "bigint"), ("mean_height", "double"),
-            ("max_height", "double"))])
-    result = result.select("aoi_id", "status", "algorithm", "n_shots", "r2", "rmse",
-                           F.col("valid_pixels").cast("bigint"), "mean_height", "max_height").persist()
-    for a in [r[0] for r in rows]:
-        meta = result.where(F.col("aoi_id") == a).select(F.to_json(F.struct("*")).alias("record"))
-        meta.coalesce(1).write.mode("overwrite").text(f"{out_dir}/metadata/aoi_id={a}")
+        model = MO.fit(area.where(~F.col("is_test")), MO.estimator_for(info[a].algorithm), n_rows=int(info[a].n_clean * 0.8))
+        scores[a] = MO.holdout_metrics(MO.predict(model, area.where("is_test")), ["aoi_id"]).first()
+        model.write().overwrite().save(f"{run}/models/aoi_id={a}")
+        return MO.predict(model, pixels).select(*R.PIXEL_KEY, MO.clip_height(F.col("predicted")).alias("height"))
+
+    maps = MO.per_area([a for a, s in sorted(status.items()) if s == "ok"], stack, map_area,
+                       "grid_id string, px_row int, px_col int, aoi_id bigint, height double", f"{run}/maps")
+    rows = [(a, status[a], r.algorithm, r.n_shots, *((scores[a].r2, scores[a].rmse) if scores.get(a) else (None, None)))
+            for a, r in info.items()]
+    summary = spark.createDataFrame(rows, "aoi_id bigint, status string, algorithm string, n_shots bigint, r2 double, rmse double")
+    stats = maps.groupBy("aoi_id").agg(F.count("height").alias("valid_pixels"), F.avg("height").alias("mean_height"),
+                                       F.max("height").alias("max_height"))
+    result = cut_lineage(summary.join(stats, "aoi_id", "left"), "height_map_job")
+    result.select("aoi_id", F.to_json(F.struct("*")).alias("record")).write.partitionBy("aoi_id").text(f"{run}/metadata")
+    ST.publish(spark, out_dir, run)
     return result
 
 
@@ -538,10 +521,11 @@ def run_metadata(spark: SparkSession, root: str) -> DataFrame:
     top = _ranked_importances(spark, w.forests).where(F.col("rank") <= 5).groupBy("aoi_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))).alias("top_features"))
     hmap = whole_height_map(w)
+    medians = percentiles(hmap, ["aoi_id"], "height", {"median": 0.5})
     mstats = hmap.groupBy("aoi_id").agg(
         F.count("height").alias("valid_pixels"), F.count_if(F.col("height").isNull()).alias("missing_pixels"),
-        F.avg("height").alias("mean"), F.median("height").alias("median"), F.stddev_pop("height").alias("std"),
-        F.min("height").alias("min"), F.max("height").alias("max"))
+        F.avg("height").alias("mean"), F.stddev_pop("height").alias("std"),
+        F.min("height").alias("min"), F.max("height").alias("max")).join(medians, "aoi_id", "left")
     params = F.struct(*[F.lit(v).alias(k) for k, v in MO.FOREST_PARAMS.items()])
     base = w.grids.select("aoi_id").distinct()
     df = (base.join(checked, "aoi_id", "left").join(sources, "aoi_id", "left").join(scenes, "aoi_id", "left")

@@ -89,7 +89,7 @@ def warp_bilinear(spark: SparkSession, root: str) -> DataFrame:
     """Radar composites over all of a grid's scenes, resampled onto each area's optical grid."""
     t = Tables(spark, root)
     grids = _grids(t)
-    return R.warp_bilinear(R.target_centres(grids), R.radar_composite(t.radar_pixels), R.grids_of(grids, "radar"),
+    return R.warp_bilinear(R.written_centres(grids).drop("lon", "lat"), R.radar_composite(t.radar_pixels), R.grids_of(grids, "radar"),
                            ["vv", "vh"])
 
 

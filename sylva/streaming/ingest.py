@@ -36,13 +36,26 @@ def _write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str])
        .mode("overwrite").parquet(path))
 
 
-def _not_in_earlier_batches(rows: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+def _earlier_rows(rows: DataFrame, path: str, keys: list[str], order: str, batch_id: int) -> DataFrame:
+    """Keys that batches before this one wrote to ``path``, as far as they can be among ``rows``.
+
+    Only folders of the cells in ``rows`` are read (there are 64,800 cells at most), and in their files
+    only the blocks whose range of ``order`` meets that of ``rows``. Ids grow with time, so what is read
+    depends on the batch, not on what was stored before.
+    """
+    schema = StructType([*(StructField(k, rows.schema[k].dataType) for k in keys), StructField("batch_id", IntegerType())])
+    earlier = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < int(batch_id))
+    cells = [c for c in ST.CELL_COLUMNS if c in keys]
+    cell = F.concat_ws(",", *cells) if cells else F.lit("")
+    low, high, here = rows.agg(F.min(order), F.max(order), F.collect_set(cell)).first()
+    return earlier.where(cell.isin(here) & F.col(order).between(low, high))
+
+
+def _not_in_earlier_batches(rows: DataFrame, path: str, keys: list[str], order: str, batch_id: int) -> DataFrame:
     """Rows whose keys no batch before this one wrote to ``path``; later ones don't count, so a batch can be replayed."""
     if not ST.path_exists(rows.sparkSession, path):
         return rows
-    schema = StructType([*(StructField(k, rows.schema[k].dataType) for k in keys), StructField("batch_id", IntegerType())])
-    earlier = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < int(batch_id))
-    earlier = earlier.select(*[F.col(k).alias(f"earlier_{k}") for k in keys])
+    earlier = _earlier_rows(rows, path, keys, order, batch_id).select(*[F.col(k).alias(f"earlier_{k}") for k in keys])
     return rows.join(earlier, [F.col(k).eqNullSafe(F.col(f"earlier_{k}")) for k in keys], "left_anti")
 
 
@@ -56,9 +69,9 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
     kept = S.distinct_shots(shots.where(S.strict_quality()))
     kept = kept.select(*[c for c in STORE_COLUMNS if c not in ("lat_cell", "lon_cell")],
                        cell_index("latitude").alias("lat_cell"), cell_index("longitude").alias("lon_cell"))
-    kept = _not_in_earlier_batches(kept, store_dir, ["lat_cell", "lon_cell", "shot_id"], batch_id)
-    rejects = _not_in_earlier_batches(rejects, quarantine_dir, ["granule_id", "group_name", "reason"], batch_id)
-    kept = kept.withColumn("batch_id", F.lit(int(batch_id)))
+    kept = _not_in_earlier_batches(kept, store_dir, ["lat_cell", "lon_cell", "shot_id"], "shot_id", batch_id)
+    rejects = _not_in_earlier_batches(rejects, quarantine_dir, ["granule_id", "group_name", "reason"], "granule_id", batch_id)
+    kept = kept.withColumn("batch_id", F.lit(int(batch_id))).persist()  # for the store and the ledger
     _write_batch_partitions(ST.partition_for_write(kept), store_dir, ["lat_cell", "lon_cell", "batch_id"])
     _write_batch_partitions(rejects.withColumn("batch_id", F.lit(int(batch_id))), quarantine_dir, ["batch_id"])
     counts = kept.groupBy("granule_id").agg(F.count(F.lit(1)).alias("valid_shots"))
@@ -66,6 +79,7 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
               .select("granule_id", F.lit(int(batch_id)).alias("batch_id"), F.current_timestamp().alias("ts"),
                       F.coalesce("valid_shots", F.lit(0)).cast("bigint").alias("valid_shots")))
     _write_batch_partitions(ledger, ledger_dir, ["batch_id"])
+    kept.unpersist()
     batch.unpersist()
 
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from sylva.operators import aoi, ingest, metrics, raster as raster_ops
@@ -25,6 +26,25 @@ def test_pixels_are_never_on_the_small_side_of_a_join(spark, sf0001):
     assert "Join" not in plan
 
 
+def nodes_below_broadcasts(plan):
+    """Operators under any broadcast, from the indented text of a plan."""
+    depth, found = None, []
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent > depth:
+            found.append(line.strip(" :+-"))
+        else:
+            depth = indent if "BroadcastExchange" in line else None
+    return found
+
+
+@pytest.mark.parametrize("query", [raster.warp_bilinear, raster.warp_nearest, raster.terrain_fill])
+def test_warps_never_broadcast_pixels_made_from_grids(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan
+    assert not [n for n in nodes_below_broadcasts(plan) if n.startswith("Generate") and "px_col" in n]
+
+
 def test_orbits_that_fail_as_a_whole(spark):
     granules = spark.createDataFrame([("A_B_C_O1_x",), ("A_B_C_O1_y",), ("A_B_C_O2_x",), ("short",)], "granule_id string")
     big, day = 2 << 20, lambda d: datetime(2024, 1, d)
