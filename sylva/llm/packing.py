@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tokenizers import Tokenizer
 
 from sylva.session import cut_lineage
 from sylva.sources.tables import load
@@ -23,6 +25,8 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # The split pattern that belongs to the vocabulary's rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SOLVER_ROUNDS = 300
+# The fast tokeniser fails on white space much longer than this; such texts go to the slower one of the same vocabulary.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 
 
 @cache
@@ -32,6 +36,18 @@ def _tokenizer(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@cache
+def _patient_tokenizer(rank_file: str) -> Tokenizer:
+    return Tokenizer.from_file(rank_file.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(text: str, rank_file: str) -> list[int]:
+    """Ids of a whole text of any length."""
+    if LONG_SPACE.search(text):
+        return _patient_tokenizer(rank_file).encode(text, add_special_tokens=False).ids
+    return _tokenizer(rank_file).encode(text, allowed_special="all")
+
+
 def cut_pieces(docs: DataFrame, rank_file: str, window: int = WINDOW) -> DataFrame:
     """Tokenise every text, end it with an end-of-text id, and cut it into pieces of at most ``window`` ids.
 
@@ -40,13 +56,12 @@ def cut_pieces(docs: DataFrame, rank_file: str, window: int = WINDOW) -> DataFra
     A null text counts as empty and gives one piece, the end-of-text id. Repeated rows are kept.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(rank_file)
         seen = np.zeros(window + 1, np.int64)
         for batch in batches:
             for first in range(0, len(batch), 64):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].slice(first, 64).to_pylist(), batch["text"].slice(first, 64).to_pylist()):
-                    ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                    ids = np.array([*token_ids(text or "", rank_file), END_OF_TEXT], "<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start:start + window]
                         rows.append((doc_id, len(ids), start, len(piece), piece.tobytes(), int(seen[len(piece)])))

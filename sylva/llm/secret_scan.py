@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -42,12 +43,14 @@ PHRASE_NAMED = re.compile(rb"(?i)passphrase\w*[\\\"'\]]*\s*$")
 ASSIGNED = re.compile(
     rb"[=:]{1,3}>?[ \t]*(?:(?i:bearer|basic|token)[ \t]+)?(?!-----BEGIN)"
     rb"(?:(?P<quote>\\?[\"'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\n\\]))+)(?P=quote)|\\?[\"'`]?(?P<bare>(?:(?![;,&][\w.-]+=|</|<br)\S)+))")
+VALUE_BEGINS = re.compile(rb"[=:]{1,3}>?[ \t]*(?:(?i:bearer|basic|token)[ \t]+)?\\?[\"'`]?")
 PHRASE = re.compile(rb"[=:]{1,3}>?[ \t]*(?P<bare>[^\s\"'`.](?:[^\s.]|\.(?=\S)|[ \t]+(?=[^\s.]))*)")
 # Secrets that are more than one run of key characters: private keys in PEM form, and tokens with dots.
 WHOLE_FORMS = [
     re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr])*+"
                rb"((?:(?!-----)[\s\S])++(?=-----END)|[A-Za-z0-9+/=]{40,}+(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{40,}+)*+)"),
-    re.compile(rb"(eyJ[\w-]{8,}\.[\w-]+(?:\.[\w-]+)*)"),
+    # A run without a dot is passed over whole, so that long ones take no longer.
+    re.compile(rb"(?=(eyJ[\w-]{8,}+\.[\w-]+(?:\.[\w-]+)*)?)eyJ[\w-]{8,}+(?:\.[\w-]+)*"),
     re.compile(rb"(SG\.[\w-]{16,}\.[\w-]{16,})"),
 ]
 
@@ -105,8 +108,14 @@ def describe(value: str, before: str, after: str, rank_file: str) -> list[float]
 def _whole_secrets(text: bytes) -> list[tuple[int, int]]:
     """Places of secrets that can be told as a whole, none over another."""
     found = [m.span(1) for form in WHOLE_FORMS for m in form.finditer(text)]
-    assigned = []
+    # A private key or dotted token inside a value is taken by its own form.
+    found = _apart(found)
+    ends = [end for _, end in found]
+    assigned, done = [], 0
     for sign in re.finditer(rb"[=:]", text):
+        # What is assigned inside a value that was taken already begins in it and would be left out.
+        if sign.start() < done and VALUE_BEGINS.match(text, sign.start()).end() < done:
+            continue
         before = text[max(0, sign.start() - CONTEXT_BYTES):sign.start()]
         if not NAMED.search(before):
             continue
@@ -119,10 +128,12 @@ def _whole_secrets(text: bytes) -> list[tuple[int, int]]:
             # Marks that end a sentence or close a bracket opened before the name are not part of it.
             own = own.rstrip(b".,;:\"'`\\" + (b"" if re.search(rb"[(\[{]", own) else b")]}"))
         if re.search(rb"[^\W_]|[\x80-\xff]", own):
-            assigned.append((value.start(kind), value.start(kind) + len(own)))
-    # A private key or dotted token inside a value is taken by its own form.
-    found = _apart(found)
-    return _apart(found + [(a, b) for a, b in assigned if not any(a < end and start < b for start, end in found)])
+            start, end = value.start(kind), value.start(kind) + len(own)
+            near = bisect_right(ends, start)
+            if near == len(found) or found[near][0] >= end:
+                assigned.append((start, end))
+                done = max(done, end)
+    return _apart(found + assigned)
 
 
 def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -265,4 +276,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     cut = F.array_join(F.transform(stops, text_before), REPLACEMENT)
     longest_first = F.reverse(F.array_sort(F.transform("found", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     clean = F.aggregate(longest_first, cut, lambda text, s: F.replace(text, s["v"], F.lit(REPLACEMENT)))
-    return docs.join(secrets, "doc_id", "left").withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    # Other columns travel in one of their own, so that their names clash with none.
+    packed = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(clean)
+    return packed.join(secrets, "doc_id", "left").select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -63,7 +63,7 @@ def _blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
     n_blocks = max(1, -(-vectors.count() // size))
 
     def pack(group: pa.Table) -> pa.Table:
-        width = max(len(v) for v in group["vector"])
+        width = max(1, *(len(v) for v in group["vector"]))
         values = np.zeros((group.num_rows, width))
         for row, v in enumerate(group["vector"]):
             values[row, :len(v)] = v.values.to_numpy(zero_copy_only=False)
