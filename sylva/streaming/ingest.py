@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sylva.functions.geo import cell_index
 from sylva.operators import shots as S
+from sylva.session import cut_lineage
 from sylva.sources import store as ST
 from sylva.sources.tables import SCHEMAS
 
@@ -71,7 +72,8 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
                        cell_index("latitude").alias("lat_cell"), cell_index("longitude").alias("lon_cell"))
     kept = _not_in_earlier_batches(kept, store_dir, ["lat_cell", "lon_cell", "shot_id"], "shot_id", batch_id)
     rejects = _not_in_earlier_batches(rejects, quarantine_dir, ["granule_id", "group_name", "reason"], "granule_id", batch_id)
-    kept = kept.withColumn("batch_id", F.lit(int(batch_id))).persist()  # for the store and the ledger
+    # Written aside for the store and the ledger: a cached plan that reads the store would start anew when it changes.
+    kept = cut_lineage(kept.withColumn("batch_id", F.lit(int(batch_id))), "batch_shots")
     _write_batch_partitions(ST.partition_for_write(kept), store_dir, ["lat_cell", "lon_cell", "batch_id"])
     _write_batch_partitions(rejects.withColumn("batch_id", F.lit(int(batch_id))), quarantine_dir, ["batch_id"])
     counts = kept.groupBy("granule_id").agg(F.count(F.lit(1)).alias("valid_shots"))
@@ -79,7 +81,6 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, ledger_dir: s
               .select("granule_id", F.lit(int(batch_id)).alias("batch_id"), F.current_timestamp().alias("ts"),
                       F.coalesce("valid_shots", F.lit(0)).cast("bigint").alias("valid_shots")))
     _write_batch_partitions(ledger, ledger_dir, ["batch_id"])
-    kept.unpersist()
     batch.unpersist()
 
 
