@@ -73,6 +73,18 @@ def test_point_density_matches_brute_force(spark, sf0001):
     assert checked > 0
 
 
+def test_point_density_of_a_crowded_cell_with_far_shots(spark):
+    """A dense cluster, wide scatter over several tiles, and copies of one place."""
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.normal(0.5, 0.004, (5500, 2)), rng.uniform(0, 1, (400, 2)), np.full((100, 2), 0.25)]).clip(0, 0.999999)
+    shots = spark.createDataFrame(pd.DataFrame({"shot_id": np.arange(len(pts)), "longitude": pts[:, 0], "latitude": pts[:, 1]}))
+    have = P.point_density(shots).toPandas().sort_values("shot_id").density.to_numpy()
+    h = np.cov(pts.T) * len(pts) ** (-1 / 3)
+    inv, norm = np.linalg.inv(h), 2 * np.pi * np.sqrt(np.linalg.det(h))
+    want = [np.exp(-0.5 * np.einsum("bi,ij,bj->b", p - pts, inv, p - pts)).mean() / norm for p in pts]
+    np.testing.assert_allclose(have, want, rtol=1e-5)
+
+
 def test_percentiles_of_a_group_that_spans_tasks(spark):
     rng = np.random.default_rng(3)
     groups = {"large": np.concatenate([rng.normal(20, 8, 4000), np.full(300, 12.5), rng.uniform(0, 1, 50)]), "one": np.array([7.0]), "four": np.array([1.0, 2, 4, 8])}
