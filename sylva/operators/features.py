@@ -17,6 +17,7 @@ from sylva.functions.columns import is_finite
 from sylva.functions.geo import to_utm
 from sylva.operators import aoi as A
 from sylva.operators import raster as R
+from sylva.session import cut_lineage
 from sylva.sources.tables import OPTICAL_BANDS
 
 # Feature order shared by training and scoring.
@@ -108,6 +109,23 @@ def point_sample(shots: DataFrame, grids: DataFrame, composite: DataFrame) -> Da
                     *[F.when(F.col("on_grid"), F.col(b)).alias(b) for b in [*OPTICAL_BANDS, "ndvi"]])
 
 
+def season_matched(shots: DataFrame, grids: DataFrame, optical_pixels: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each shot (``aoi_id, shot_id, ts, latitude, longitude, rh98``) with the bands of the scene nearest to its time.
+
+    ``usable`` lists the scenes to choose from (``scene_id``, ``ts``). A scene counts for a shot only if all bands of
+    its pixel are there. Of scenes equally near, the earlier one is taken, then the one with the smaller id.
+    """
+    placed = cut_lineage(optical_pixel_of(shots, grids).where("on_grid").drop("on_grid", "latitude", "longitude"), "placed_shots")
+    clear = optical_pixels.select("scene_id", *R.PIXEL_KEY, *(R.optical_value(b).alias(b) for b in OPTICAL_BANDS)).dropna(subset=OPTICAL_BANDS)
+    seen = clear.join(placed, R.PIXEL_KEY).join(usable.select("scene_id", F.col("ts").alias("scene_ts")), "scene_id")
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    apart = F.abs(micros("scene_ts") - micros("ts"))
+    nearest = seen.groupBy("aoi_id", "shot_id").agg(
+        F.first("rh98").alias("rh98"), F.min(F.struct(apart.alias("apart"), "scene_ts", "scene_id", *OPTICAL_BANDS)).alias("s"))
+    return nearest.select("aoi_id", "shot_id", "rh98", "s.scene_id", (F.col("s.apart") / 86_400e6).alias("days_apart"),
+                          *(f"s.{b}" for b in OPTICAL_BANDS), R.ndvi_of(F.col("s.b08"), F.col("s.b04")).alias("ndvi"))
+
+
 def missing_profile(sampled: DataFrame) -> DataFrame:
     """Missing optical values at shots per area and band, as a count and a percentage."""
     bands = [*OPTICAL_BANDS, "ndvi"]

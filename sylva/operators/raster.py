@@ -99,14 +99,18 @@ def optical_value(c: str) -> Column:
 
 # ---------------------------------------------------------------- scene choice and composites
 
+def clear_scenes(scenes: DataFrame, cloud_below: float = CLOUD_BELOW) -> DataFrame:
+    """Scenes (``scene_id, ts``) with cloud cover below the limit and all ten band assets."""
+    return scenes.where(F.coalesce(F.col("cloud_cover") < cloud_below, F.lit(False))
+                        & has_all("assets", OPTICAL_ASSETS)).select("scene_id", "ts")
+
+
 def optical_scenes_used(optical_pixels: DataFrame, scenes: DataFrame, max_scenes: int = MAX_OPTICAL_SCENES,
                         cloud_below: float = CLOUD_BELOW) -> DataFrame:
     """Per optical grid, its newest scenes with cloud cover below the limit and all ten band
     assets: ``grid_id, scene_id, ts, rank``."""
     present = optical_pixels.select("grid_id", "scene_id").distinct()
-    ok = scenes.where(F.coalesce(F.col("cloud_cover") < cloud_below, F.lit(False))
-                      & has_all("assets", OPTICAL_ASSETS)).select("scene_id", "ts")
-    cand = present.join(ok, "scene_id")
+    cand = present.join(clear_scenes(scenes, cloud_below), "scene_id")
     w = Window.partitionBy("grid_id").orderBy(F.desc("ts"), "scene_id")
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_scenes)
 

@@ -287,9 +287,11 @@ def uncertainty_map(spark: SparkSession, root: str, folder: str | None = None) -
 
 # ---------------------------------------------------------------- validation
 
-def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFrame | None:
+def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None, keep: tuple[str, ...] = ()) -> DataFrame | None:
     """Fit on all folds but one and score the held-out fold, for every area and fold.
 
+    The columns ``keep`` stay beside each prediction.
+
     The (area, fold) pairs come from one small aggregate; their fits run concurrently.
     """
     ids = MO.area_ids(rows)
@@ -308,7 +310,7 @@ def _fold_scores(rows: DataFrame, fold_col: str, params: dict | None) -> DataFra
         a, k = pair
         area = rows.where(F.col("aoi_id") == a)
         model = MO.fit(area.where(F.col(fold_col) != k), MO.forest(params), n_rows=totals[a] - sizes[pair])
-        scored = MO.predict(model, area.where(F.col(fold_col) == k)).select("aoi_id", F.col(fold_col).alias("fold"), "rh98", "predicted")
+        scored = MO.predict(model, area.where(F.col(fold_col) == k)).select("aoi_id", F.col(fold_col).alias("fold"), "rh98", "predicted", *keep)
         scored.write.parquet(f"{folder}/part={a}-{k}")
 
     MO.run_concurrently(rows.sparkSession, held_out, pairs)
@@ -343,6 +345,35 @@ def spatial_cv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
                                            F.col("n").alias("n_test"), "r2", "rmse")
 
 
+def accuracy_by_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of each area's forest on shots it has not seen, by land cover, slope and month.
+
+    Every shot is in one class per condition: the land cover under it (0 if none), the slope in whole tens of
+    degrees (-1 without elevation data) and the month it was taken in (0 if unknown).
+    """
+    w = Workspace(spark, root)
+    layers = w.layers_under(w.shots)
+    training = MO.large_areas(FE.training_shots(w.shots, w.grids, layers, w.t.cover_pixels))
+    slopes = layers.where("not terrain_filled").select(*R.PIXEL_KEY, F.nanvl("slope", F.lit(None)).alias("_slope"))
+    placed = FE.optical_pixel_of(w.shots, w.grids).join(slopes, R.PIXEL_KEY, "left").select(
+        "aoi_id", "shot_id", F.coalesce((F.floor(F.col("_slope") / 10) * 10).cast("int"), F.lit(-1)).alias("slope_class"))
+    months = w.t.lidar_shots.join(w.shots.select("shot_id"), "shot_id", "left_semi").groupBy("shot_id").agg(F.max(F.month("ts")).alias("month"))
+    rows = training.join(placed, ["aoi_id", "shot_id"]).join(months, "shot_id").withColumn("cover_class", F.col("wc_class").cast("int"))
+    return condition_errors(cut_lineage(M.with_folds(rows), "conditions"),
+                            {"land_cover": "cover_class", "slope": "slope_class", "month": "month"})
+
+
+def condition_errors(rows: DataFrame, conditions: dict[str, str], params: dict | None = None) -> DataFrame:
+    """Errors of out-of-fold predictions per area, condition and class; ``conditions`` names the column of each."""
+    scored = _fold_scores(rows, "fold", params, tuple(conditions.values()))
+    if scored is None:
+        return rows.sparkSession.createDataFrame([], "aoi_id long, condition string, class int, n long, rmse double, mae double, bias double")
+    classes = F.array(*(F.struct(F.lit(name).alias("condition"), F.coalesce(F.col(c), F.lit(0)).alias("class")) for name, c in conditions.items()))
+    e = F.col("predicted") - F.col("rh98")
+    return scored.select("aoi_id", e.alias("e"), F.inline(classes)).groupBy("aoi_id", "condition", "class").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg(F.abs("e")).alias("mae"), F.avg("e").alias("bias"))
+
+
 def importance_rank(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of each area's forest, ranked, with a running total."""
     return _ranked_importances(spark, Workspace(spark, root).forests)
