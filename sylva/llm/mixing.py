@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sylva.session import cut_lineage
@@ -49,12 +53,51 @@ def _draw(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
+def _log_factorial(n: Column) -> Column:
+    """ln(n!) by Stirling's series, taken eight steps higher, where it is exact to ten digits."""
+    m = n + F.lit(8.0)
+    series = (m + 0.5) * F.log(m) - m + 0.5 * math.log(2 * math.pi) + 1 / (12 * m) - 1 / (360 * m * m * m) + 1 / (1260 * F.pow(m, 5))
+    return series - F.log(reduce(mul, (n + F.lit(float(i)) for i in range(1, 9))))
+
+
+def _bind(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def hypergeometric(u: Column, total: Column, marked: Column, drawn: Column) -> Column:
+    """How many of ``marked`` items are among ``drawn`` of ``total`` ones, for a number ``u`` from 0 to 1.
+
+    Walks the distribution from ten deviations below its mean to ten above it, so the work grows with
+    the square root of the counts; ``u`` is too coarse to reach what lies beyond.
+    """
+    share = marked / F.greatest(total, F.lit(1))
+    mean = drawn * share
+    reach = 10 * F.sqrt(F.greatest(F.lit(0.0), mean * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1)))) + 10
+    ends = F.struct(F.greatest(F.lit(0), drawn + marked - total, F.floor(mean - reach)).cast("long").alias("low"),
+                    F.least(marked, drawn, F.ceil(mean + reach)).cast("long").alias("high"))
+
+    def walk(r: Column) -> Column:
+        ways = lambda n, k: _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
+        start = F.exp(ways(marked, r["low"]) + ways(total - marked, drawn - r["low"]) - ways(total, drawn))
+
+        def step(s: Column, k: Column) -> Column:
+            ratio = (marked - k + 1) * (drawn - k + 1).cast("double") / (k * (total - marked - drawn + k).cast("double"))
+            return F.when(s["rest"] >= s["p"], F.struct(k.alias("taken"), (s["p"] * ratio).alias("p"), (s["rest"] - s["p"]).alias("rest"))).otherwise(s)
+
+        return F.when(r["low"] == r["high"], r["low"]).otherwise(F.aggregate(
+            F.sequence(r["low"] + 1, F.greatest(r["high"], r["low"] + 1)),
+            F.struct(r["low"].alias("taken"), start.alias("p"), u.alias("rest")), step)["taken"])
+
+    return _bind(ends, walk)
+
+
 def shard_quotas(blocks: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Deal each source's drawn blocks to shards of equal block counts: (source_no, shard, quota, first).
 
     ``blocks`` has source_no and blocks. A tree halves the shards level by level. At each node the
     left half gets its exact number of blocks, and how many come from each source follows the
-    multivariate hypergeometric law, drawn by selection sampling over the node's quotas. ``first``
+    multivariate hypergeometric law: source by source, among the blocks still to be dealt. ``first``
     counts the source's blocks in earlier shards, so shards get disjoint runs of blocks.
     """
     root = blocks.groupBy().agg(F.array_sort(F.collect_list(F.struct("source_no", "blocks"))).alias("quotas"), F.sum("blocks").alias("total"))
@@ -63,18 +106,11 @@ def shard_quotas(blocks: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         room = F.floor(F.col("total") * (middle - F.col("low")) / (F.col("high") - F.col("low"))).cast("long")
 
-        def one(state, block, source_no):
-            goes = _draw(source_no, block, F.col("low"), F.lit(seed + level)) * state["total"] < state["room"]
-            return F.struct((state["room"] - goes.cast("long")).alias("room"), (state["total"] - 1).alias("total"),
-                            (state["taken"] + goes.cast("long")).alias("taken"))
-
         def source(state, quota):
-            start = F.struct(state["room"].alias("room"), state["total"].alias("total"), F.lit(0).cast("long").alias("taken"))
-            end = F.when(quota["blocks"] > 0, F.aggregate(
-                F.sequence(F.lit(1).cast("long"), F.greatest(quota["blocks"], F.lit(1))), start,
-                lambda s, b: one(s, b, quota["source_no"]))).otherwise(start)
-            return F.struct(end["room"].alias("room"), end["total"].alias("total"),
-                            F.concat(state["left"], F.array(end["taken"])).alias("left"))
+            u = _draw(quota["source_no"], F.col("low"), F.col("high"), F.lit(seed + level))
+            return _bind(hypergeometric(u, state["total"], quota["blocks"], state["room"]), lambda taken: F.struct(
+                (state["room"] - taken).alias("room"), (state["total"] - quota["blocks"]).alias("total"),
+                F.concat(state["left"], F.array(taken)).alias("left")))
 
         split = nodes.withColumn("middle", middle).withColumn("left", F.aggregate(
             "quotas", F.struct(room.alias("room"), F.col("total").alias("total"), F.array().cast("array<bigint>").alias("left")), source)["left"])
@@ -120,8 +156,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, perc
                                       (F.row_number().over(Window.partitionBy("source_no").orderBy("copy", "block")) - 1).alias("turn")), "blocks")
     total = drawn.agg(F.coalesce(F.sum("block_words"), F.lit(0))).first()[0]
     quotas = shard_quotas(drawn.groupBy("source_no").agg(F.count("*").alias("blocks")), max(1, -(-total // shard_words)), seed)
-    dealt = drawn.join(quotas, (drawn.source_no == quotas.source_no) & (F.col("turn") >= F.col("first")) & (F.col("turn") < F.col("first") + F.col("quota"))
-                       ).select(drawn.source_no, "block", "copy", "block_words", "shard")
+    turns = quotas.select("source_no", "shard", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("quota") - 1)).alias("turn"))
+    dealt = drawn.withColumn("turn", F.col("turn").cast("long")).join(turns, ["source_no", "turn"]).select("source_no", "block", "copy", "block_words", "shard")
     in_block = Window.partitionBy("source_no", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
     ordered = placed.withColumn("before", F.sum("size").over(in_block) - F.col("size"))
     shards = dealt.groupBy("source_no", "block").agg(F.collect_list(F.struct("copy", "block_words", "shard")).alias("copies"))
@@ -135,16 +171,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, perc
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes of each document, against its source's size and target."""
+    """Words that the mix takes of each document, against its source's size and target, and where its copies go.
+
+    ``copies`` lists each copy with its words, its output shard and its place there.
+    """
+    copy = F.when(F.col("copy") > 0, F.struct("copy", "words", "shard", "place"))
     return mix_sources(load(spark, root, "documents")).groupBy("doc_id").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"),
-        F.sum("words").alias("taken"))
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(copy)).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, twice where it repeats them.
+    """The documents of the mix, twice where it repeats them, shard by shard in a random order.
 
     Documents stay whole: the one that ends a source's share comes in if the mix takes half of it or more.
     """
-    mix = mix_sources(docs).where("copy > 0 and 2 * words >= size").select("doc_id", "copy")
-    return docs.join(mix, "doc_id").select(*(docs[c] for c in docs.columns))
+    mix = mix_sources(docs).where("copy > 0 and 2 * words >= size").select(F.col("doc_id").alias("_drawn"), F.struct("shard", "place").alias("_at"))
+    placed = docs.join(mix, docs["doc_id"] == F.col("_drawn")).repartition("_at.shard").sortWithinPartitions("_at")
+    return placed.select(*(docs[c] for c in docs.columns))

@@ -1,5 +1,6 @@
 """Packing, mixing, quality, secrets and the pipeline."""
 
+import math
 import os
 import re
 from zlib import crc32
@@ -7,9 +8,10 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sylva.llm.mixing import mix_sources, source_targets
+from sylva.llm.mixing import hypergeometric, mix_sources, mixed_documents, shard_quotas, source_targets
 from sylva.llm.packing import pack, plan_sequences
 from sylva.llm.quality_votes import document_quality, keep_good_documents, score_quality
 from sylva.llm.secret_scan import find_candidates, find_secrets, redact_secrets, remove_false_positives, vocabulary_file
@@ -61,6 +63,33 @@ def test_targets_follow_the_weights_up_to_full_sources(spark):
     assert found == pytest.approx(full | {s: level * weights[s] for s in rest})
 
 
+def test_hypergeometric_counts_follow_their_law(spark):
+    """Small counts against exact chances, large ones by mean and deviation, and the cases with one outcome."""
+    cases = [(10, 4, 5), (7, 7, 3), (9, 0, 4), (6, 2, 6), (1, 1, 0), (50, 3, 25), (80_000, 30_000, 40_000)]
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "case long, total long, marked long, drawn long")
+    draws = rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(399)))).withColumn("u", (F.col("i") + 0.5) / 400)
+    found = draws.withColumn("n", hypergeometric(*map(F.col, ("u", "total", "marked", "drawn")))).toPandas()
+    for i, (total, marked, drawn) in enumerate(cases):
+        n = found[found.case == i].sort_values("i").n
+        assert n.is_monotonic_increasing and n.min() >= max(0, drawn + marked - total) and n.max() <= min(marked, drawn)
+        if total <= 50:
+            chances = [math.comb(marked, k) * math.comb(total - marked, drawn - k) / math.comb(total, drawn) for k in range(min(marked, drawn) + 1)]
+            assert all(abs((n == k).mean() - p) <= 1 / 400 + 1e-9 for k, p in enumerate(chances))
+        else:
+            share = marked / total
+            deviation = math.sqrt(drawn * share * (1 - share) * (total - drawn) / (total - 1))
+            assert abs(n.mean() - drawn * share) < 0.01 * deviation and abs(n.std() / deviation - 1) < 0.02
+
+
+def test_shards_get_disjoint_runs_of_equal_size(spark):
+    sizes = {5: 4000, -7: 1, 9: 0, 12: 777}
+    found = shard_quotas(spark.createDataFrame(list(sizes.items()), "source_no long, blocks long"), 11).toPandas()
+    per_shard = found.groupby("shard").quota.sum()
+    assert len(per_shard) == 11 and per_shard.max() - per_shard.min() <= 4 and per_shard.sum() == sum(sizes.values())
+    for source, own in found.sort_values("shard").groupby("source_no"):
+        assert own["first"].tolist() == [0, *own.quota.cumsum()[:-1]] and own.quota.sum() == sizes[source]
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark, sf0001):
     docs = load(spark, sf0001, "documents")
     mix = mix_sources(docs, block_words=2000, shard_words=20_000).toPandas()
@@ -73,6 +102,9 @@ def test_mix_meets_its_targets_and_repeats_itself(spark, sf0001):
     odd = mix_sources(spark.createDataFrame(ODD, SCHEMA)).collect()
     assert {r.doc_id for r in odd} == {1, 2, 3, 4, 5, 6}
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+    mixed = mixed_documents(spark.createDataFrame(ODD, SCHEMA))
+    assert mixed.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
+    assert {tuple(r) for r in mixed.collect()} <= set(ODD)
 
 
 def test_quality_on_documents_kept_for_testing(spark, data_root):
