@@ -25,6 +25,8 @@ DICTIONARY_BYTES = 64 << 10
 DICTIONARY_PAGES, DICTIONARY_PAGE_CHARS = 400, 8000
 ARCHIVE_BYTES = 128 << 20
 READ_BYTES = 1 << 20
+# At most this many tasks read archives; each takes as many as it needs to.
+READ_TASKS = 20_000
 DATE = "2024-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
@@ -150,7 +152,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read and validate every record of the archives in column path, one task an archive.
+    """Read and validate every record of the written table ``archives`` (column path), few archives a task.
 
     Returns record_id, record_type, target_uri, payload_digest, refers_to and payload (null for revisits).
     """
@@ -173,7 +175,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # A given number of tasks: left to itself, Spark would put all of these short rows into one.
+    tasks = max(1, min(archives.count(), READ_TASKS))
+    return archives.select("path").repartition(tasks).mapInArrow(
         read, "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload binary")
 
 
