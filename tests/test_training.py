@@ -93,3 +93,8 @@ def test_layers_under_shots_equal_the_whole_stack(spark, sf001):
     same = some[["grid_id", "px_row", "px_col"]].merge(whole, how="left", on=["grid_id", "px_row", "px_col"])
     for column in some.columns[3:]:
         np.testing.assert_allclose(some[column].astype(float), same[column].astype(float), rtol=1e-9)
+
+
+def test_tasks_of_a_fit_do_not_multiply_its_nodes():
+    """Each task hands over statistics of every node, so work must not grow with rows times tasks."""
+    assert [MO.fit_tasks(n) for n in (1, 2000, 2001, 16_000, 100_000, 1_000_000)] == [1, 1, 2, 2, 2, 20]
