@@ -56,3 +56,13 @@ def test_recent_radar_scenes_are_ranked_among_the_chosen_collection(spark):
                                     "aoi_id long, bbox string, scene_start string, scene_end string, cloud_threshold int, dem_dataset string")
     found = sorted((r["rank"], r.scene_id) for r in C.recent_scenes(request, scenes).collect())
     assert found == [(2, "r4"), (3, "r3"), (4, "r2"), (5, "r1")]
+
+
+def test_boxes_take_the_finest_cells_that_stay_few(spark, monkeypatch):
+    boxes = spark.createDataFrame([(1, 0.0, 0.0, 0.9, 0.9), (2, 5.0, 5.0, 5.1, 5.1)],
+                                  "aoi_id long, min_lon double, min_lat double, max_lon double, max_lat double")
+    assert A._finest_cells(boxes) == (8, 64 + 1)
+    monkeypatch.setattr(A, "MAX_FINE_CELLS", 20)
+    assert A._finest_cells(boxes) == (4, 16 + 1)
+    monkeypatch.setattr(A, "MAX_FINE_CELLS", 1)
+    assert A._finest_cells(boxes) == (1, 2)
