@@ -1,5 +1,7 @@
 """Pooled forests, settings search and synthetic shots."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -98,3 +100,12 @@ def test_layers_under_shots_equal_the_whole_stack(spark, sf001):
 def test_tasks_of_a_fit_do_not_multiply_its_nodes():
     """Each task hands over statistics of every node, so work must not grow with rows times tasks."""
     assert [MO.fit_tasks(n) for n in (1, 2000, 2001, 16_000, 100_000, 1_000_000)] == [1, 1, 2, 2, 2, 20]
+
+
+def test_only_local_mode_limits_fits_by_the_heap(spark):
+    def slots(master):
+        return MO._local_heap_slots(SimpleNamespace(sparkContext=SimpleNamespace(master=master, _jvm=spark.sparkContext._jvm)))
+
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    assert [slots(m) for m in ("local", "local[4]", "local[*]")] == [max(1, heap >> 30)] * 3
+    assert [slots(m) for m in ("local-cluster[3,4,10240]", "yarn")] == [MO.MAX_CONCURRENT_FITS] * 2
