@@ -109,3 +109,16 @@ def test_only_local_mode_limits_fits_by_the_heap(spark):
     heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
     assert [slots(m) for m in ("local", "local[4]", "local[*]")] == [max(1, heap >> 30)] * 3
     assert [slots(m) for m in ("local-cluster[3,4,10240]", "yarn")] == [MO.MAX_CONCURRENT_FITS] * 2
+
+
+def test_each_forest_is_fitted_once_to_be_saved_and_reloaded(spark, rows, small_forests, monkeypatch):
+    class Shots(model.Workspace):
+        training = rows
+
+    fitted, fit = [], MO.fit
+    monkeypatch.setattr(MO, "fit", lambda *a, **b: fitted.append(a) or fit(*a, **b))
+    monkeypatch.setattr(MO, "_local_heap_slots", lambda spark: 4)
+    monkeypatch.setattr(model, "Workspace", Shots)
+    found = model.model_roundtrip(spark, "unused", run_folder(spark, "roundtrip"))
+    assert found.count() == 260 and found.where("not predicted_before <=> predicted_after").isEmpty()
+    assert len(fitted) == 2
