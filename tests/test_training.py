@@ -1,5 +1,6 @@
 """Pooled forests, settings search and synthetic shots."""
 
+from threading import current_thread
 from types import SimpleNamespace
 
 import numpy as np
@@ -122,3 +123,11 @@ def test_each_forest_is_fitted_once_to_be_saved_and_reloaded(spark, rows, small_
     found = model.model_roundtrip(spark, "unused", run_folder(spark, "roundtrip"))
     assert found.count() == 260 and found.where("not predicted_before <=> predicted_after").isEmpty()
     assert len(fitted) == 2
+
+
+def test_pooled_forests_are_fitted_side_by_side(spark, rows, small_forests, monkeypatch):
+    threads, fit = [], MO.fit
+    monkeypatch.setattr(MO, "fit", lambda *a, **b: threads.append(current_thread()) or fit(*a, **b))
+    monkeypatch.setattr(MO, "_local_heap_slots", lambda spark: 4)
+    training.cross_predicted(rows, run_folder(spark, "side_by_side"))
+    assert len(threads) == 6 and current_thread() not in threads
