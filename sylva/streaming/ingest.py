@@ -40,16 +40,20 @@ def _write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str])
 def _earlier_rows(rows: DataFrame, path: str, keys: list[str], order: str, batch_id: int) -> DataFrame:
     """Keys that batches before this one wrote to ``path``, as far as they can be among ``rows``.
 
-    Only folders of the cells in ``rows`` are read (there are 64,800 cells at most), and in their files
-    only the blocks whose range of ``order`` meets that of ``rows``. Ids grow with time, so what is read
+    Only folders of the cells in ``rows`` are listed and read (there are 64,800 cells at most), and in their
+    files only the blocks whose range of ``order`` meets that of ``rows``. Ids grow with time, so what is read
     depends on the batch, not on what was stored before.
     """
     schema = StructType([*(StructField(k, rows.schema[k].dataType) for k in keys), StructField("batch_id", IntegerType())])
-    earlier = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < int(batch_id))
-    cells = [c for c in ST.CELL_COLUMNS if c in keys]
-    cell = F.concat_ws(",", *cells) if cells else F.lit("")
-    low, high, here = rows.agg(F.min(order), F.max(order), F.collect_set(cell)).first()
-    return earlier.where(cell.isin(here) & F.col(order).between(low, high))
+    spark = rows.sparkSession
+    name = lambda c: F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    folder = F.concat_ws("/", F.lit(path), *(name(c) for c in ST.CELL_COLUMNS if c in keys))
+    low, high, here = rows.agg(F.min(order), F.max(order), F.collect_set(folder)).first()
+    stored = [f for f in sorted(here) if ST.path_exists(spark, f)]
+    if not stored:
+        return spark.createDataFrame([], schema)
+    earlier = spark.read.schema(schema).option("basePath", path).parquet(*stored)
+    return earlier.where((F.col("batch_id") < int(batch_id)) & F.col(order).between(low, high))
 
 
 def _not_in_earlier_batches(rows: DataFrame, path: str, keys: list[str], order: str, batch_id: int) -> DataFrame:

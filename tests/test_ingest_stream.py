@@ -58,3 +58,17 @@ def test_done_granules_are_skipped(spark, landed, tmp_path):
     kept = ingest.read_store(spark, other)
     assert kept.where(kept.granule_id == done).count() == 0
     assert kept.count() == ingest.read_store(spark, out).where(f"granule_id <> '{done}'").count() > 0
+
+
+def test_only_folders_of_the_batch_are_listed(spark, tmp_path):
+    """A batch with shots in one cell and without a cell, in a store that has other cells too."""
+    schema, store = "shot_id long, lat_cell int, lon_cell int, batch_id int", str(tmp_path / "store")
+    stored = [(1, 1, 1, 0), (2, 5, 5, 0), (3, None, None, 0), (4, 1, 1, 7)]
+    spark.createDataFrame(stored, schema).write.partitionBy("lat_cell", "lon_cell", "batch_id").parquet(store)
+    batch = spark.createDataFrame([(1, 1, 1, 3), (3, None, None, 3), (9, 8, 8, 3)], schema)
+    keys = ["lat_cell", "lon_cell", "shot_id"]
+    earlier = ingest._earlier_rows(batch, store, keys, "shot_id", 3)
+    assert sorted(r.shot_id for r in earlier.collect()) == [1, 3]
+    assert len(earlier.inputFiles()) == 3 and not any("lat_cell=5" in f for f in earlier.inputFiles())
+    assert [r.shot_id for r in ingest._not_in_earlier_batches(batch, store, keys, "shot_id", 3).collect()] == [9]
+    assert ingest._earlier_rows(batch.where("shot_id = 9"), store, keys, "shot_id", 3).isEmpty()
