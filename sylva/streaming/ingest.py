@@ -47,13 +47,13 @@ def _earlier_rows(rows: DataFrame, path: str, keys: list[str], order: str, batch
     schema = StructType([*(StructField(k, rows.schema[k].dataType) for k in keys), StructField("batch_id", IntegerType())])
     spark = rows.sparkSession
     name = lambda c: F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
-    folder = F.concat_ws("/", F.lit(path), *(name(c) for c in ST.CELL_COLUMNS if c in keys))
+    folder = F.concat_ws("/", *(name(c) for c in ST.CELL_COLUMNS if c in keys))
     low, high, here = rows.agg(F.min(order), F.max(order), F.collect_set(folder)).first()
-    stored = [f for f in sorted(here) if ST.path_exists(spark, f)]
+    stored = [f for f in sorted(here) if ST.path_exists(spark, f"{path}/{f}")]
     if not stored:
         return spark.createDataFrame([], schema)
-    earlier = spark.read.schema(schema).option("basePath", path).parquet(*stored)
-    return earlier.where((F.col("batch_id") < int(batch_id)) & F.col(order).between(low, high))
+    earlier = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{f}" for f in stored))
+    return earlier.where(folder.isin(stored) & (F.col("batch_id") < int(batch_id)) & F.col(order).between(low, high))
 
 
 def _not_in_earlier_batches(rows: DataFrame, path: str, keys: list[str], order: str, batch_id: int) -> DataFrame:
