@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import features as FE
 from sylva.operators import model as MO
 from sylva.operators import trees
+from sylva.plans import model as plans
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,27 @@ def test_work_of_a_tree_follows_its_shots(monkeypatch):
     nodes = next(trees.trees_of(rows, [0], ["x"], "rh98", dict(maxBins=128, maxDepth=20, minInstancesPerNode=20, seed=1)))
     assert nodes["n"].min() >= 20 and nodes.loc[nodes["left"] < 0, "n"].sum() == nodes["n"].iloc[0]
     assert searched[0] <= 3000 and searched[-1] < searched[0] / 4
+
+
+def test_folds_are_predicted_without_storing_their_forests(shots, monkeypatch):
+    """Each shot gets what a forest fitted on the other folds predicts, though no such forest leaves the tasks."""
+    params = dict(MO.FOREST_PARAMS, numTrees=6)
+    rows = shots.withColumn("fold", F.col("shot_id") % 3).cache()
+    want = np.concatenate([heights(MO.fit(rows.where(F.col("fold") != k), MO.forest(params), n_rows=600), rows.where(F.col("fold") == k))
+                           for k in range(3)])
+    monkeypatch.setattr(MO, "fit", None)
+    monkeypatch.setattr(trees, "SHOTS_AND_TREES", 2000)
+    found = plans._fold_scores(rows, "fold", params, ("shot_id",)).orderBy("fold", "shot_id").toPandas()
+    assert found["shot_id"].tolist() == [i for k in range(3) for i in range(k, 900, 3)]
+    np.testing.assert_allclose(found["predicted"], want, rtol=1e-7)
+
+
+def test_splits_from_sums_per_bin_are_those_of_shots_in_order(monkeypatch):
+    draw = np.random.default_rng(8)
+    rows = pd.DataFrame({"shot_id": range(2000), "x": draw.random(2000), "y": draw.integers(0, 9, 2000) / 8})
+    rows["rh98"] = np.round(128 * (20 * rows.x + 5 * rows.y + draw.random(2000))) / 128
+    found = []
+    for share in (0, 1000):
+        monkeypatch.setattr(trees, "BINS_PER_SHOT", share)
+        found.append(next(trees.trees_of(rows, [0], ["x", "y"], "rh98", dict(maxBins=64, maxDepth=12, minInstancesPerNode=5, seed=1))))
+    pd.testing.assert_frame_equal(*found)
